@@ -46,8 +46,8 @@ def number_rows(
     fine_names = [f"_f{i}" for i in range(len(fine))]
     keyed = df.withColumn("_c", coarse).withColumns(dict(zip(fine_names, fine)))
 
-    fine_counts = keyed.groupBy("_c", *fine_names).agg(F.count(F.lit(1)).alias("_n"))
-    coarse_counts = fine_counts.groupBy("_c").agg(F.sum("_n").alias("_cn"))
+    fine_counts = keyed.groupBy("_c", *fine_names).agg(F.count(F.lit(1)).alias("_fn"))
+    coarse_counts = fine_counts.groupBy("_c").agg(F.sum("_fn").alias("_cn"))
     everything = Window.orderBy(F.col("_c").asc_nulls_first())
     coarse_offsets = coarse_counts.withColumn(
         "_c_off", F.coalesce(F.sum("_cn").over(everything.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -56,10 +56,10 @@ def number_rows(
         coarse_offsets = coarse_offsets.withColumn(with_total, F.sum("_cn").over(Window.partitionBy()))
     within = Window.partitionBy("_c").orderBy(*[F.col(c).asc_nulls_first() for c in fine_names])
     fine_offsets = fine_counts.withColumn(
-        "_f_off", F.coalesce(F.sum("_n").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        "_f_off", F.coalesce(F.sum("_fn").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     )
     offsets = _null_safe_join(fine_offsets, coarse_offsets.drop("_cn"), ["_c"])
-    offsets = offsets.withColumn("_off", F.col("_c_off") + F.col("_f_off")).drop("_c_off", "_f_off", "_n")
+    offsets = offsets.withColumn("_off", F.col("_c_off") + F.col("_f_off")).drop("_c_off", "_f_off", "_fn")
 
     numbered = _null_safe_join(keyed, offsets, ["_c", *fine_names])
     in_key = Window.partitionBy("_c", *fine_names).orderBy(*[F.col(c).asc_nulls_first() for c in order])

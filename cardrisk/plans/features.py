@@ -58,3 +58,11 @@ def card_velocity_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature table and save it as the named table ``fraud_features``."""
     return overwrite_table(feature_frame(history(spark, data_dir)), FEATURE_TABLE, spark)
+
+
+def typed_history(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The history typed as by :func:`cast_transactions`, pruned to ``columns`` first."""
+    raw = history(spark, data_dir)
+    if columns:
+        raw = raw.select(*columns)
+    return cast_transactions(raw)
