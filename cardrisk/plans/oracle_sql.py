@@ -285,3 +285,28 @@ SELECT segment, category, n, n / sum(n) OVER (PARTITION BY segment) AS share, am
 CLASS_WEIGHTS_SQL = f"""
 SELECT trans_num, is_fraud, CASE WHEN is_fraud = 1 THEN 5.0 ELSE 1.0 END AS weight FROM {TYPED}
 """
+
+MERGE_LIVE_SHARDS_SQL = """
+SELECT file_name, line_no, line FROM shard_lines WHERE file_name <> 'customers.csv' AND line_no > 1
+"""
+
+DROP_MALFORMED_LINES_SQL = """
+SELECT file_name, line_no, line FROM shard_lines
+WHERE file_name <> 'customers.csv' AND line_no > 1 AND line IS NOT NULL
+  AND length(line) - length(replace(line, '|', '')) >= 25
+"""
+
+_FIELDS = ", ".join(
+    f"nullif(parts[{i}], '') AS {c}"
+    for i, c in enumerate([
+        "ssn", "cc_num", "first", "last", "gender", "street", "city", "state", "zip", "lat", "long",
+        "city_pop", "job", "dob", "acct_num", "profile", "trans_num", "trans_date", "trans_time",
+        "unix_time", "category", "amt", "is_fraud", "merchant", "merch_lat", "merch_long",
+    ], start=1)
+)
+
+READ_DELIMITED_SHARDS_SQL = f"""
+SELECT file_name, line_no, {_FIELDS}
+FROM (SELECT file_name, line_no, string_split(regexp_replace(line, '\\r$', ''), '|') AS parts
+      FROM shard_lines WHERE file_name <> 'customers.csv' AND line_no > 1)
+"""

@@ -63,3 +63,16 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     import uuid
 
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(*modules) -> None:
+    """Serialise the given modules' functions by value into Python tasks.
+
+    Modules whose functions run inside Python workers (grouped-map and
+    stateful steps) are shipped with the task, so executors need not have
+    this package installed.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
