@@ -78,3 +78,18 @@ def lookups_from_long(long_form: DataFrame) -> dict[str, DataFrame]:
             cols.append(F.col("txn_count").alias(count))
         out[name] = part.select(*cols)
     return out
+
+
+def lookups_to_long(lookups: dict[str, DataFrame]) -> DataFrame:
+    """The learned lookups in the long form of :func:`risk_rate_tables`."""
+    parts = []
+    for name, (key, rate, count) in LOOKUPS.items():
+        table = lookups[name]
+        parts.append(table.select(
+            F.lit(name).alias("lookup"), F.col(key).alias("key_value"), F.col(rate).alias("fraud_rate"),
+            F.col(count).cast("long").alias("txn_count") if count else F.lit(None).cast("long").alias("txn_count"),
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -138,19 +138,23 @@ def grid(lo: float, hi: float, m: int) -> list[float]:
 def _grid_cell(score: Column, points: list[float]) -> Column:
     """Number of grid points at or below the score (0..m); null scores give 0.
 
-    A binary search over the grid literal, written as nested comparisons so
-    that it stays a plain JVM expression.
+    The grid is even, so the cell follows from arithmetic; the two
+    neighbouring points are then compared exactly, computed the same way as
+    :func:`grid`, so rounding never puts a score in the wrong cell.
     """
-    arr = F.array(*[F.lit(float(p)) for p in points])
+    m = len(points)
+    lo, hi = points[0], points[-1]
+    step = (hi - lo) / (m - 1)
 
-    def search(lo: int, hi: int) -> Column:
-        # Count of points <= score, knowing it lies in [lo, hi].
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(score >= F.element_at(arr, mid), search(mid, hi)).otherwise(search(lo, mid - 1))
+    def point(i: Column) -> Column:
+        return F.when(i >= F.lit(m - 1), F.lit(float(hi))).otherwise(F.lit(float(lo)) + i.cast("double") * F.lit(step))
 
-    return F.when(score.isNull(), F.lit(0)).otherwise(search(0, len(points)))
+    guess = F.least(F.greatest(F.floor((score - F.lit(float(lo))) / F.lit(step)), F.lit(-1)), F.lit(m - 1))
+    guess = guess.cast("int")
+    up = (guess + 1 <= F.lit(m - 1)) & (point(guess + 1) <= score)
+    down = (guess >= 0) & (point(guess) > score)
+    k = F.when(up, guess + 1).when(down, guess - 1).otherwise(guess)
+    return F.when(score.isNull(), F.lit(0)).otherwise(k + 1)
 
 
 def sweep_table(scored: DataFrame, lo: float, hi: float, m: int, label: str = LABEL, score: str = SCORE,

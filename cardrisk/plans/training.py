@@ -10,6 +10,7 @@ from cardrisk.operators import profiling as P
 from cardrisk.operators.lookups import attach_lookups, fit_lookups, risk_rate_tables
 from cardrisk.operators.ordering import TRAIN, VALIDATION, time_series_folds, time_split
 from cardrisk.plans.features import feature_frame, history, typed_history
+from cardrisk.session import cut_lineage
 
 
 def time_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +84,7 @@ def training_matrix(featured_split: DataFrame) -> tuple[DataFrame, dict[str, Dat
     median fills come from the train split and apply to every row, so test
     labels can change no feature.
     """
+    featured_split = cut_lineage(featured_split)
     train = featured_split.filter(F.col("split") == TRAIN)
     lookups = fit_lookups(train)
     with_lookups = attach_lookups(featured_split, lookups)

@@ -77,3 +77,14 @@ def ship_by_value(*modules) -> None:
 
     for module in modules:
         cloudpickle.register_pickle_by_value(module)
+
+
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the saved copy.
+
+    Used where one derived frame feeds several passes (fitting lookups,
+    fill values and a model), so that its windows and shuffles run once and
+    a lost executor re-reads saved files instead of replaying the plan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
