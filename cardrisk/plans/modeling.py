@@ -250,3 +250,14 @@ def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle = current_bundle(spark, data_dir)
     raw = read_raw_transactions(spark, table_path(data_dir, "txn_lake"))
     return score_with_bundle(model_rows(raw, bundle), bundle, ["trans_num"])
+
+
+def oversample_minority_job(spark: SparkSession, data_dir: str, ratio: float = 0.10) -> DataFrame:
+    """Training rows plus synthetic fraud rows interpolated towards near fraud neighbours."""
+    from cardrisk.operators.oversample import oversample_minority
+
+    matrix, _, _ = model_inputs(spark, data_dir)
+    train = matrix.filter((F.col("split") == TRAIN) & F.col("is_fraud").isNotNull())
+    rows = train.select(F.concat_ws("#", "trans_num", F.col("row_index").cast("string")).alias("row_id"),
+                        "is_fraud", *S.MODEL_FEATURES)
+    return oversample_minority(rows, S.NUMERIC_FEATURES, id_col="row_id", ratio=ratio)
