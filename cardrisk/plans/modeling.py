@@ -261,3 +261,68 @@ def oversample_minority_job(spark: SparkSession, data_dir: str, ratio: float = 0
     rows = train.select(F.concat_ws("#", "trans_num", F.col("row_index").cast("string")).alias("row_id"),
                         "is_fraud", *S.MODEL_FEATURES)
     return oversample_minority(rows, S.NUMERIC_FEATURES, id_col="row_id", ratio=ratio)
+
+
+STRATEGIES_TABLE = "train_strategies"
+# The strategies table is a small settings table read on the driver; each
+# strategy is one distributed fit.  Refuse a table that is not small.
+MAX_STRATEGIES = 64
+STRATEGY_SCHEMA = ("strategy_id int, name string, auc double, precision double, recall double, "
+                   "f1 double, threshold double")
+
+
+def strategy_rows(matrix: DataFrame, strategy: dict, pos_weight: float) -> DataFrame:
+    """Fitting rows for one strategy: train rows, resampled when the strategy asks, plus validation rows."""
+    from cardrisk.operators.oversample import oversample_minority
+    from cardrisk.operators.sampling import undersample
+
+    rows = ML.fitting_rows(matrix, pos_weight)
+    over, under = strategy.get("oversample_ratio"), strategy.get("undersample_ratio")
+    if over is None or under is None:
+        return rows
+    seed = int(strategy.get("seed") or 42)
+    train = matrix.filter((F.col("split") == TRAIN) & F.col("is_fraud").isNotNull())
+    grown = oversample_minority(train, S.NUMERIC_FEATURES, ratio=float(over), seed=seed).drop("is_synthetic")
+    kept = cut_lineage(undersample(grown, float(under), seed, label="is_fraud"))
+    resampled = ML.fitting_rows(kept, pos_weight, with_validation=False)
+    validation = rows.filter(F.col(ML.IS_VALIDATION_COL))
+    return resampled.unionByName(validation)
+
+
+def compare_strategies(spark: SparkSession, data_dir: str, strategies: DataFrame) -> DataFrame:
+    """One model per strategy; cutoff tuned on validation, metrics on labelled test rows."""
+    if strategies.count() > MAX_STRATEGIES:
+        raise ValueError(f"more than {MAX_STRATEGIES} strategies")
+    matrix, _, _ = model_inputs(spark, data_dir)
+    train = matrix.filter((F.col("split") == TRAIN) & F.col("is_fraud").isNotNull())
+    label_counts = train.agg(F.count_if(F.col("is_fraud") == 1).alias("f"),
+                             F.count_if(F.col("is_fraud") == 0).alias("l")).first()
+    imbalance = float(label_counts["l"]) / float(label_counts["f"]) if label_counts["f"] else 1.0
+    labelled_test = matrix.filter((F.col("split") == TEST) & F.col("is_fraud").isNotNull())
+    out = []
+    for row in strategies.orderBy("strategy_id").collect():
+        s = row.asDict()
+        pos_weight = float(s["pos_weight"]) if s.get("pos_weight") is not None else imbalance
+        defaults = ML.BoostParams()
+        params = ML.BoostParams(
+            max_depth=int(s.get("max_depth") or defaults.max_depth),
+            learning_rate=float(s.get("learning_rate") or defaults.learning_rate),
+            max_rounds=int(s.get("max_rounds") or defaults.max_rounds),
+            pos_weight=pos_weight,
+            seed=int(s.get("seed") or defaults.seed),
+        )
+        model = ML.fit(matrix, params, strategy_rows(matrix, s, pos_weight))
+        validation = ML.score(model, matrix.filter(F.col("split") == VALIDATION), ["is_fraud"])
+        threshold = float(M.threshold_sweep(validation, *SWEEP).first()["best_threshold"])
+        test = ML.score(model, labelled_test, ["is_fraud"])
+        metrics = evaluation_row(test, threshold).first().asDict()
+        out.append({"strategy_id": int(s["strategy_id"]), "name": s["name"], "auc": metrics["auc"],
+                    "precision": metrics["precision"], "recall": metrics["recall"], "f1": metrics["f1"],
+                    "threshold": threshold})
+    return spark.createDataFrame(out, STRATEGY_SCHEMA)
+
+
+def compare_strategies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighting and resampling strategies from the strategies table, compared on test metrics."""
+    strategies = spark.read.parquet(table_path(data_dir, STRATEGIES_TABLE))
+    return compare_strategies(spark, data_dir, strategies)

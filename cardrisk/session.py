@@ -54,7 +54,6 @@ def shared_dir(spark: SparkSession) -> str:
         # Spark appends a per-application subfolder; jobs share its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
     local = tempfile.mkdtemp(prefix="cardrisk-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
 

@@ -10,9 +10,7 @@ from cardrisk.session import build_session
 def spark():
     session = build_session("local[4]", shuffle_partitions=4, app="cardrisk-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="cardrisk-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardrisk-test-"))
     yield session
     session.stop()
 
