@@ -131,10 +131,13 @@ def _make_state_fn(columns: list[str], short: int, long: int, lateness: int):
                 "e": evicted,
             }),))
 
-        nulls = untimed.copy()
-        for c in VELOCITY_COLUMNS:
-            nulls[c] = None
-        out = pd.concat([featured, nulls], ignore_index=True)
+        if untimed.empty:
+            out = featured
+        else:
+            nulls = untimed.copy()
+            for c in VELOCITY_COLUMNS:
+                nulls[c] = None
+            out = pd.concat([featured, nulls], ignore_index=True)
         if len(out):
             yield out[columns + VELOCITY_COLUMNS]
 
