@@ -252,17 +252,6 @@ def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_with_bundle(model_rows(raw, bundle), bundle, ["trans_num"])
 
 
-def oversample_minority_job(spark: SparkSession, data_dir: str, ratio: float = 0.10) -> DataFrame:
-    """Training rows plus synthetic fraud rows interpolated towards near fraud neighbours."""
-    from cardrisk.operators.oversample import oversample_minority
-
-    matrix, _, _ = model_inputs(spark, data_dir)
-    train = matrix.filter((F.col("split") == TRAIN) & F.col("is_fraud").isNotNull())
-    rows = train.select(F.concat_ws("#", "trans_num", F.col("row_index").cast("string")).alias("row_id"),
-                        "is_fraud", *S.MODEL_FEATURES)
-    return oversample_minority(rows, S.NUMERIC_FEATURES, id_col="row_id", ratio=ratio)
-
-
 STRATEGIES_TABLE = "train_strategies"
 # The strategies table is a small settings table read on the driver; each
 # strategy is one distributed fit.  Refuse a table that is not small.
@@ -282,7 +271,8 @@ def strategy_rows(matrix: DataFrame, strategy: dict, pos_weight: float) -> DataF
         return rows
     seed = int(strategy.get("seed") or 42)
     train = matrix.filter((F.col("split") == TRAIN) & F.col("is_fraud").isNotNull())
-    grown = oversample_minority(train, S.NUMERIC_FEATURES, ratio=float(over), seed=seed).drop("is_synthetic")
+    grown = oversample_minority(train, S.NUMERIC_FEATURES, ratio=float(over), seed=seed,
+                                categorical=S.CATEGORICAL_FEATURES).drop("is_synthetic")
     kept = cut_lineage(undersample(grown, float(under), seed, label="is_fraud"))
     resampled = ML.fitting_rows(kept, pos_weight, with_validation=False)
     validation = rows.filter(F.col(ML.IS_VALIDATION_COL))

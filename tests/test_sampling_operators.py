@@ -150,3 +150,74 @@ def test_oversample_leaves_balanced_rows_alone(spark):
     out = oversample_minority(df, ["amt", "hour"], id_col="id", ratio=0.10)
     assert out.filter(F.col("is_synthetic")).count() == 0
     assert out.count() == 29
+
+
+def _brute_knn_mixed(points, cats, k, penalty):
+    """Exact k nearest by squared numeric distance plus ``penalty`` per differing categorical."""
+    out = {}
+    for a in points:
+        scored = []
+        for b in points:
+            if b == a:
+                continue
+            d2 = sum((x - y) ** 2 for x, y in zip(points[a], points[b]))
+            d2 += penalty * sum(1 for x, y in zip(cats[a], cats[b]) if x != y)
+            scored.append((math.sqrt(d2), b))
+        out[a] = sorted(scored)[:k]
+    return out
+
+
+def _mixed_frame(spark, n=50, seed=5):
+    rng = random.Random(seed)
+    rows = []
+    for i in range(n):
+        shop = rng.choice(["grocery", "travel", "shopping", None])
+        state = rng.choice(["NY", "CA"])
+        rows.append((f"q{i:03d}", 1, rng.uniform(0, 10), rng.uniform(0, 10), shop, state))
+    # Two rows at the same point that differ only in a categorical.
+    rows.append(("q900", 1, 5.0, 5.0, "travel", "NY"))
+    rows.append(("q901", 1, 5.0, 5.0, "grocery", "NY"))
+    return rows, spark.createDataFrame(
+        rows, "id string, is_fraud int, a double, b double, category string, state string")
+
+
+def test_categoricals_add_the_median_deviation_to_distances(spark):
+    rows, df = _mixed_frame(spark)
+    got = near_neighbours(df, ["a", "b"], "id", k=4, window=1024, categorical=["category", "state"]).collect()
+    xs = np.array([(r[2], r[3]) for r in rows])
+    mean, std = xs.mean(axis=0), xs.std(axis=0)
+    points = {r[0]: tuple((np.array((r[2], r[3])) - mean) / std) for r in rows}
+    cats = {r[0]: (r[4], r[5]) for r in rows}
+    # Both features vary, so each standardised deviation is 1 and so is the penalty.
+    want = _brute_knn_mixed(points, cats, 4, 1.0)
+    by_id: dict = {}
+    for r in got:
+        by_id.setdefault(r["id"], {})[r["rank"]] = r["nbr"]
+    assert set(by_id) == set(points)
+    for i, ranked in by_id.items():
+        assert [ranked[j] for j in sorted(ranked)] == [n for _, n in want[i]], i
+
+
+def test_synthetic_categoricals_are_the_neighbours_mode(spark):
+    rows, frauds = _mixed_frame(spark)
+    legit = [(f"L{i:04d}", 0, float(i % 10), float(i % 7), "grocery", "CA") for i in range(700)]
+    df = frauds.unionByName(spark.createDataFrame(
+        legit, "id string, is_fraud int, a double, b double, category string, state string"))
+    k = 4
+    nbrs = near_neighbours(frauds, ["a", "b"], "id", k=k, window=1024, categorical=["category", "state"]).collect()
+    cats = {r[0]: (r[4], r[5]) for r in rows}
+    chosen: dict = {}
+    for r in nbrs:
+        chosen.setdefault(r["id"], []).append(r["nbr"])
+    out = oversample_minority(df, ["a", "b"], id_col="id", ratio=0.10, k=k, seed=3,
+                              categorical=["category", "state"]).filter(F.col("is_synthetic")).collect()
+    assert len(out) == math.ceil(0.10 * 700) - len(rows)
+    for r in out:
+        base = r.id.split("#s")[0]
+        for j, col in enumerate(["category", "state"]):
+            values = [cats[n][j] for n in chosen[base]]
+            counts = {v: values.count(v) for v in values}
+            top = max(counts.values())
+            # Ties go to the smallest value, with null before any text.
+            want = sorted((v for v in counts if counts[v] == top), key=lambda v: (v is not None, v or ""))[0]
+            assert getattr(r, col) == want, (r.id, col)
