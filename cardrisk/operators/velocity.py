@@ -18,11 +18,22 @@ so every frame of up to one bucket length is complete inside its partition.
 The previous row for ``time_since_last_txn`` may lie further back than one
 bucket; for a bucket's first row it comes from the last time of the card's
 previous non-empty bucket, found on a small per-(card, bucket) aggregate.
+
+Inside a partition no frame is re-aggregated row by row.  Spark recomputes a
+bounded range frame for every row, which is quadratic in a busy card's rows
+per day, while a frame that starts at the partition's first row grows
+incrementally.  Times are whole seconds, so every trailing frame
+``[t - w, t]`` is a running total up to ``t`` minus one up to ``t - w - 1``:
+exact for counts and for decimal money.  Distinct merchants use coverage
+runs.  Each merchant occurrence at ``s`` covers ``[s, s + w]``.  Occurrences
+of one merchant no more than ``w`` apart join into one run, which covers
+``[first, last + w]``.  The distinct merchants at ``t`` are the runs started
+by ``t`` less the runs whose last occurrence is at or before ``t - w - 1``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cardrisk.schema import VELOCITY_COLUMNS
 
@@ -62,19 +73,38 @@ def card_velocity(
     both = timed.unionByName(context, allowMissingColumns=True)
 
     key = [card, "_bucket"]
-    by_time = Window.partitionBy(*key).orderBy(time)
+    # One shuffle serves every window below: each is partitioned by the key
+    # or by the key and merchant.
+    both = both.repartition(*[F.col(c) for c in key])
     in_order = Window.partitionBy(*key).orderBy(time, tiebreak)
-    short = by_time.rangeBetween(-short_window, 0)
-    long = by_time.rangeBetween(-long_window, 0)
-    cents = F.col(amount).cast("decimal(18,2)")
+    by_time = Window.partitionBy(*key).orderBy(time)
+    upto_now = by_time.rangeBetween(Window.unboundedPreceding, 0)
 
-    featured = both.withColumns({
+    def before(width: int) -> Window:
+        return by_time.rangeBetween(Window.unboundedPreceding, -(width + 1))
+
+    def trailing(total, width: int) -> Column:
+        return total.over(upto_now) - F.coalesce(total.over(before(width)), F.lit(0))
+
+    cents = F.col(amount).cast("decimal(18,2)")
+    has_amount = F.col(amount).isNotNull().cast("long")
+    per_merchant = Window.partitionBy(*key, merchant).orderBy(time, tiebreak)
+    known = F.col(merchant).isNotNull()
+    runs = both.withColumns({
+        "_run_start": (known & ~F.coalesce(F.lag(time).over(per_merchant) >= F.col(time) - long_window,
+                                           F.lit(False))).cast("long"),
+        "_run_last": (known & ~F.coalesce(F.lead(time).over(per_merchant) <= F.col(time) + long_window,
+                                          F.lit(False))).cast("long"),
+    })
+    n_amt = trailing(F.sum(has_amount), long_window)
+    featured = runs.withColumns({
         "_prev_time": F.lag(time).over(in_order),
-        "txn_count_1h": F.count(F.lit(1)).over(short),
-        "txn_count_24h": F.count(F.lit(1)).over(long),
-        "_spend": F.sum(cents).over(long),
-        "_n_amt": F.count(amount).over(long),
-        "unique_merchants_24h": F.size(F.collect_set(merchant).over(long)).cast("int"),
+        "txn_count_1h": trailing(F.count(F.lit(1)), short_window),
+        "txn_count_24h": trailing(F.count(F.lit(1)), long_window),
+        "_n_amt": n_amt,
+        "_spend": F.when(n_amt > 0, trailing(F.sum(cents), long_window)),
+        "unique_merchants_24h": (F.sum("_run_start").over(upto_now)
+                                 - F.coalesce(F.sum("_run_last").over(before(long_window)), F.lit(0))).cast("int"),
     }).filter(F.col("_own"))
 
     # Last time of each (card, bucket), and of the card's previous non-empty bucket.
