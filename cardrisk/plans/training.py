@@ -54,8 +54,12 @@ def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature rows with missing inputs filled by exact column medians."""
-    df = feature_frame(history(spark, data_dir))
+    """Feature rows with missing inputs filled by exact column medians.
+
+    The feature frame is saved once, since the median passes and the output
+    all read it.
+    """
+    df = cut_lineage(feature_frame(history(spark, data_dir)))
     fills = I.fit_fill_values(df, S.BASE_NUMERIC_FEATURES)
     out = I.apply_fill_values(df, fills, S.BASE_NUMERIC_FEATURES, S.CATEGORICAL_FEATURES)
     return out.select("trans_num", *S.BASE_NUMERIC_FEATURES, *S.CATEGORICAL_FEATURES)
@@ -63,7 +67,7 @@ def impute_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_features_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows with missing inputs filled by approximate column medians."""
-    df = feature_frame(history(spark, data_dir))
+    df = cut_lineage(feature_frame(history(spark, data_dir)))
     fills = I.fit_fill_values(df, S.BASE_NUMERIC_FEATURES, exact=False)
     out = I.apply_fill_values(df, fills, S.BASE_NUMERIC_FEATURES, S.CATEGORICAL_FEATURES)
     return out.select("trans_num", *S.BASE_NUMERIC_FEATURES, *S.CATEGORICAL_FEATURES)
@@ -71,7 +75,7 @@ def impute_features_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_validation_from_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation rows' seconds-since-last-transaction, filled with the train median."""
-    df = split_features(spark, data_dir)
+    df = cut_lineage(split_features(spark, data_dir))
     fills = I.fit_fill_values(df.filter(F.col("split") == TRAIN), ["time_since_last_txn"])
     out = I.apply_fill_values(df.filter(F.col("split") == VALIDATION), fills, ["time_since_last_txn"], [])
     return out.select("trans_num", "time_since_last_txn")
