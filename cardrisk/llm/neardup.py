@@ -21,15 +21,15 @@ Work stays in proportion to the documents however large a group of copies is:
 * shingles that no other candidate holds bound how similar a document can be to
   any other, which removes nearly all documents that only share a passage;
 * in each block the members are first compared with the member nearest to the
-  others.  Only those that this leaves in different components are compared
-  among each other.
+  others.  Those that this leaves in a component of their own look for further
+  partners by their rarest shingles, not among all members.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.llm.components import components
@@ -125,6 +125,26 @@ def _alone(rows: DataFrame, value: str) -> DataFrame:
     return held.where("n = 1").groupBy("doc").agg(F.count("*").alias("alone"))
 
 
+def _rare_partners(apart: DataFrame, sets: DataFrame, label: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a document in ``apart`` with one of another component that holds one of its rarest shingles.
+
+    A partner of size p shares at least percent/(100 + percent) * (size + p)
+    shingles.  So it holds one of the rarest, up to the place after which fewer
+    than that are left; the later the place, the smaller the partner must be.
+    """
+    held = sets.select("doc", "size", "alone", F.explode("shingles").alias("shingle"))
+    counts = held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    place = F.col("alone") + F.row_number().over(Window.partitionBy("doc").orderBy("n", "shingle")) - 1
+    most = F.floor((F.col("size") - F.col("place")) * (100 + percent) / percent - F.col("size"))
+    rare = held.join(apart, "doc", "left_semi").join(counts, "shingle").withColumn("place", place).withColumn("most", most)
+    rare = rare.where(F.col("most") * 100 >= F.col("size") * percent).select("shingle", "most", F.col("doc").alias("a"), (F.col("size") * percent).alias("least"))
+    met = rare.join(held, "shingle").where("doc <> a and size <= most and size * 100 >= least").select("a", F.col("doc").alias("b")).distinct()
+    for end in ("a", "b"):
+        met = met.join(label.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component")), end, "left")
+    met = met.where(F.coalesce("a_component", "a") != F.coalesce("b_component", "b"))
+    return met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
 def _with_components(texts, single, sketches, copies, same, words, percent) -> DataFrame:
     blocks = single.select("doc", F.explode("blocks").alias("block"))
     shared = F.size("blocks") - F.coalesce("alone", F.lit(0))
@@ -154,15 +174,10 @@ def _with_components(texts, single, sketches, copies, same, words, percent) -> D
     links = saved(_similar(first.select(F.col("doc").alias("a"), F.col("c.doc").alias("b")).distinct(), sets, percent), "links")
     label = saved(components(links), "components")
 
-    # Members that their block's centre did not reach are compared with the rest of the block.
     labelled = members.join(label.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     labelled = labelled.join(label.select(F.col("node").alias("centre"), F.col("component").alias("main")), F.col("c.doc") == F.col("centre"), "left")
-    labelled = saved(labelled.select("block", "doc", "size", "largest", "least", "component", F.coalesce("main", "c.doc").alias("main")), "labelled")
-    apart = labelled.where("component <> main and largest >= least")
-    apart = apart.select("block", *(F.col(c).alias(f"x_{c}") for c in ("doc", "size", "largest", "component")))
-    cross = labelled.join(apart, "block").where("component <> x_component").where(fits("size", "largest", "x_size", "x_largest"))
-    cross = cross.select(F.greatest("doc", "x_doc").alias("a"), F.least("doc", "x_doc").alias("b")).distinct()
-    more = saved(_similar(cross, sets, percent), "links")
+    apart = labelled.where(F.col("component") != F.coalesce("main", "c.doc")).where("largest >= least").select("doc").distinct()
+    more = saved(_similar(_rare_partners(saved(apart, "apart"), sets, label, percent), sets, percent), "links")
     if not more.isEmpty():
         label = saved(components(links.unionByName(more)), "components")
 
