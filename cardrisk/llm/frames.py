@@ -28,6 +28,11 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Have a saved table of at most ``most`` narrow rows sent to every task; Spark shuffles a larger one."""
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def _cuts(batch: pa.RecordBatch, text: int, size: int, rows: int) -> list[int]:
     """Row numbers at which to cut a batch so that no piece has many bytes or rows (one long text may stand alone)."""
     column = batch.column(text)

@@ -12,7 +12,7 @@ How blocks are cut depends on the size band of the set.  A document near the
 upper end of its band also carries the blocks of the next band, so partners on
 both sides of a limit meet.  Of a large set's blocks a fixed 64 are compared; at
 the lowest accepted similarity a pair shares about a third of them, and shares
-fewer than two once in hundreds of millions of pairs.  Sets of up to 64
+fewer than three once in tens of millions of pairs.  Sets of up to 64
 shingles compare every shingle.
 
 Work stays in proportion to the documents however large a group of copies is:
@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.llm.components import components
-from cardrisk.llm.frames import map_texts, named, ragged, saved
+from cardrisk.llm.frames import map_texts, named, ragged, saved, small
 from cardrisk.llm.words import encode, mix, shingle_sets
 
 BLOCKS = 64
@@ -69,6 +69,11 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return keys
 
 
+def least_shared(size: int, percent: int) -> int:
+    """How many blocks a set shares with any partner: three of the 64, or the needed part of all its shingles."""
+    return 3 if _band(size * 100 // percent) else -(-size * percent // 100)
+
+
 def dense_sketch(shingles: np.ndarray) -> np.ndarray:
     """4,096 parity bits in 64 long values."""
     odd = np.bincount((shingles & np.uint64(_DENSE_BITS - 1)).astype(np.int64), minlength=_DENSE_BITS) & 1
@@ -108,62 +113,58 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         total = [int(s.sum()) if len(s) else 0 for s in sets]
         other = [int(mix(s).sum()) if len(s) else 0 for s in sets]
         signed = lambda x: np.array(x, np.uint64).view(np.int64)
-        return ids, [len(s) for s in sets], signed(total), signed(other), _join_lists([block_keys(s, percent) for s in sets])
+        return ids, [len(s) for s in sets], [least_shared(len(s), percent) for s in sets], signed(total), signed(other), _join_lists([block_keys(s, percent) for s in sets])
 
-    schema = pa.schema([("doc", pa.int64()), ("size", pa.int32()), ("sum_a", pa.int64()), ("sum_b", pa.int64()), ("blocks", pa.list_(pa.int64()))])
+    schema = pa.schema([("doc", pa.int64()), ("size", pa.int32()), ("least", pa.int32()), ("sum_a", pa.int64()), ("sum_b", pa.int64()), ("blocks", pa.list_(pa.int64()))])
     sketches = saved(map_texts(texts, sketch, schema), "sketches")
 
     same = ["size", "sum_a", "sum_b"]
     copies = saved(sketches.where("size > 0").groupBy(*same).agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "copies")
-    single = sketches.where("size > 0").join(copies, same, "left").where("first is null or first = doc").drop("first")
-    return _with_components(texts, saved(single, "distinct-sets"), sketches, copies, same, words, percent)
-
-
-def _alone(rows: DataFrame, value: str) -> DataFrame:
-    """How many of its values each document shares with no other, as ``(doc, alone)``."""
-    held = rows.groupBy(value).agg(F.count("*").alias("n"), F.min("doc").alias("doc"))
-    return held.where("n = 1").groupBy("doc").agg(F.count("*").alias("alone"))
+    sizes = sketches.where("size > 0").select("doc", *same, F.size("blocks").alias("blocks"), "least")
+    single = saved(sizes.join(small(copies), same, "left").where("first is null or first = doc").drop("first"), "distinct-sets")
+    # Blocks are counted by set, not by document, so copies don't hide that a set stands alone.
+    held = sketches.select(F.explode("blocks").alias("block"), F.col("sum_a").alias("set")).groupBy("block").agg(F.min("set").alias("sum_a"), F.max("set").alias("other"))
+    alone = held.where("sum_a = other").groupBy("sum_a").agg(F.count("*").alias("alone"))
+    possible = single.join(alone, "sum_a", "left").where(F.col("blocks") - F.coalesce("alone", F.lit(0)) >= F.col("least")).select("doc")
+    return _with_components(texts, single, saved(possible, "possible"), sketches, copies, same, words, percent)
 
 
 def _rare_partners(apart: DataFrame, sets: DataFrame, label: DataFrame, percent: int) -> DataFrame:
     """Pairs of a document in ``apart`` with one of another component that holds one of its rarest shingles.
 
-    A partner of size p shares at least percent/(100 + percent) * (size + p)
-    shingles.  So it holds one of the rarest, up to the place after which fewer
-    than that are left; the later the place, the smaller the partner must be.
+    Partners of sizes s and p share at least percent/(100 + percent) * (s + p)
+    shingles.  So the rarest one they share stands, in both, before the place
+    after which fewer are left; the later its place, the smaller the partner.
     """
     held = sets.select("doc", "size", "alone", F.explode("shingles").alias("shingle"))
     counts = held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     place = F.col("alone") + F.row_number().over(Window.partitionBy("doc").orderBy("n", "shingle")) - 1
     most = F.floor((F.col("size") - F.col("place")) * (100 + percent) / percent - F.col("size"))
-    rare = held.join(apart, "doc", "left_semi").join(counts, "shingle").withColumn("place", place).withColumn("most", most)
-    rare = rare.where(F.col("most") * 100 >= F.col("size") * percent).select("shingle", "most", F.col("doc").alias("a"), (F.col("size") * percent).alias("least"))
-    met = rare.join(held, "shingle").where("doc <> a and size <= most and size * 100 >= least").select("a", F.col("doc").alias("b")).distinct()
+    rare = held.join(counts, "shingle").withColumn("place", place).withColumn("most", most)
+    rare = saved(rare.where(F.col("most") * 100 >= F.col("size") * percent).select("doc", "size", "most", "shingle"), "rare-shingles")
+    lone = rare.join(small(apart), "doc", "left_semi").select("shingle", F.col("doc").alias("a"), F.col("size").alias("a_size"), F.col("most").alias("a_most"))
+    met = lone.join(rare, "shingle").where("doc <> a and size <= a_most and a_size <= most").select("a", F.col("doc").alias("b")).distinct()
     for end in ("a", "b"):
         met = met.join(label.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component")), end, "left")
     met = met.where(F.coalesce("a_component", "a") != F.coalesce("b_component", "b"))
     return met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def _with_components(texts, single, sketches, copies, same, words, percent) -> DataFrame:
-    blocks = single.select("doc", F.explode("blocks").alias("block"))
-    shared = F.size("blocks") - F.coalesce("alone", F.lit(0))
-    possible = saved(single.join(_alone(blocks, "block"), "doc", "left").where(shared >= F.least(F.lit(2), "size")).select("doc"), "possible")
-
+def _with_components(texts, single, possible, sketches, copies, same, words, percent) -> DataFrame:
     def whole(ids, texts):
         sets = shingle_sets(encode(texts, lower=True), words)
-        return ids, [len(s) for s in sets], _join_lists(sets), ragged(np.concatenate([dense_sketch(s) for s in sets]), [64] * len(sets), pa.int64())
+        return ids, [len(s) for s in sets], _join_lists([block_keys(s, percent) for s in sets]), _join_lists(sets), ragged(np.concatenate([dense_sketch(s) for s in sets]), [64] * len(sets), pa.int64())
 
-    schema = pa.schema([("doc", pa.int64()), ("size", pa.int32()), ("shingles", pa.list_(pa.int64())), ("dense", pa.list_(pa.int64()))])
-    sets = saved(map_texts(texts.join(possible, "doc", "left_semi"), whole, schema), "sets")
-    alone = _alone(sets.select("doc", F.explode("shingles").alias("shingle")), "shingle")
+    schema = pa.schema([("doc", pa.int64()), ("size", pa.int32()), ("blocks", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int64())), ("dense", pa.list_(pa.int64()))])
+    sets = saved(map_texts(texts.join(small(possible), "doc", "left_semi"), whole, schema), "sets")
+    held = sets.select("doc", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc").alias("doc"))
+    alone = small(saved(held.where("n = 1").groupBy("doc").agg(F.count("*").alias("alone")), "own-shingles"))
     # A partner of size p holds at most (size - alone) of the shingles, and needs percent/(100 + percent) * (size + p).
     largest = F.floor(((F.col("size") - F.col("alone")) * (100 + percent) / percent) - F.col("size"))
     sets = sets.join(alone, "doc", "left").fillna(0, ["alone"]).withColumn("largest", largest)
     sets = saved(sets.where(F.col("largest") * 100 >= F.col("size") * percent), "candidates")
 
-    members = sets.select("doc", "size", "alone", "largest").join(single.select("doc", "blocks"), "doc")
-    members = members.select("doc", "size", "alone", "largest", F.explode("blocks").alias("block"))
+    members = sets.select("doc", "size", "alone", "largest", F.explode("blocks").alias("block"))
     centre = members.groupBy("block").agg(F.min(F.struct("alone", "doc", "size", "largest")).alias("c"), F.count("*").alias("n"), F.min("size").alias("least")).where("n > 1")
     members = saved(members.join(centre, "block"), "blocks")
 
@@ -184,5 +185,5 @@ def _with_components(texts, single, sketches, copies, same, words, percent) -> D
     final = single.select("doc", *same).join(label.withColumnRenamed("node", "doc"), "doc").select(*same, "component")
     final = final.groupBy(*same).agg(F.min("component").alias("component"))
     final = copies.join(final, same, "full").select(*same, F.coalesce("component", "first").alias("component"))
-    out = sketches.drop("blocks").join(saved(final, "labels"), same, "left")
+    out = sketches.select("doc", *same).join(small(saved(final, "labels")), same, "left")
     return out.select(F.col("doc").alias("doc_id"), F.col("size").cast("long").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
