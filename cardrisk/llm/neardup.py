@@ -29,7 +29,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.llm.components import components
@@ -85,14 +85,19 @@ def _join_lists(lists: list[np.ndarray]) -> pa.Array:
     return ragged(flat.view(np.int64), [len(x) for x in lists], pa.int64())
 
 
+def _near(x: str, y: str, total: Column, percent: int) -> Column:
+    """Whether two sketches differ in no more places than similar sets of this total size can."""
+    distance = F.expr(f"aggregate(zip_with({x}, {y}, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
+    return distance * (100 + percent) <= total * (100 - percent)
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough: Hamming distance first, then the exact intersection."""
     side = lambda s: sets.select(*(F.col(c).alias(f"{s}_{c}") for c in ("doc", "size", "dense", "shingles")))
     both = pairs.join(side("a"), F.col("a") == F.col("a_doc")).join(side("b"), F.col("b") == F.col("b_doc"))
-    distance = F.expr("aggregate(zip_with(a_dense, b_dense, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
     total = F.col("a_size") + F.col("b_size")
-    return both.where(distance * (100 + percent) <= total * (100 - percent)).where(common * 100 >= (total - common) * percent).select("a", "b")
+    return both.where(_near("a_dense", "b_dense", total, percent)).where(common * 100 >= (total - common) * percent).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
@@ -135,6 +140,7 @@ def _rare_partners(apart: DataFrame, sets: DataFrame, label: DataFrame, percent:
     Partners of sizes s and p share at least percent/(100 + percent) * (s + p)
     shingles.  So the rarest one they share stands, in both, before the place
     after which fewer are left; the later its place, the smaller the partner.
+    Sketches folded to 512 bits refute most pairs before they are made.
     """
     held = sets.select("doc", "size", "alone", F.explode("shingles").alias("shingle"))
     counts = held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
@@ -142,8 +148,9 @@ def _rare_partners(apart: DataFrame, sets: DataFrame, label: DataFrame, percent:
     most = F.floor((F.col("size") - F.col("place")) * (100 + percent) / percent - F.col("size"))
     rare = held.join(counts, "shingle").withColumn("place", place).withColumn("most", most)
     rare = saved(rare.where(F.col("most") * 100 >= F.col("size") * percent).select("doc", "size", "most", "shingle"), "rare-shingles")
-    lone = rare.join(small(apart), "doc", "left_semi").select("shingle", F.col("doc").alias("a"), F.col("size").alias("a_size"), F.col("most").alias("a_most"))
-    met = lone.join(rare, "shingle").where("doc <> a and size <= a_most and a_size <= most").select("a", F.col("doc").alias("b")).distinct()
+    rare = rare.join(small(saved(sets.select("doc", "folded"), "folded-sketches"), 200_000), "doc")
+    lone = rare.join(small(apart), "doc", "left_semi").select("shingle", *(F.col(c).alias(f"a_{c}") for c in ("doc", "size", "most", "folded"))).withColumnRenamed("a_doc", "a")
+    met = lone.join(rare, "shingle").where("doc <> a and size <= a_most and a_size <= most").where(_near("folded", "a_folded", F.col("size") + F.col("a_size"), percent)).select("a", F.col("doc").alias("b")).distinct()
     for end in ("a", "b"):
         met = met.join(label.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component")), end, "left")
     met = met.where(F.coalesce("a_component", "a") != F.coalesce("b_component", "b"))
@@ -153,9 +160,12 @@ def _rare_partners(apart: DataFrame, sets: DataFrame, label: DataFrame, percent:
 def _with_components(texts, single, possible, sketches, copies, same, words, percent) -> DataFrame:
     def whole(ids, texts):
         sets = shingle_sets(encode(texts, lower=True), words)
-        return ids, [len(s) for s in sets], _join_lists([block_keys(s, percent) for s in sets]), _join_lists(sets), ragged(np.concatenate([dense_sketch(s) for s in sets]), [64] * len(sets), pa.int64())
+        dense = np.stack([dense_sketch(s) for s in sets])
+        folded = np.bitwise_xor.reduce(dense.reshape(-1, 8, 8), axis=1)
+        blocks = _join_lists([block_keys(s, percent) for s in sets])
+        return ids, [len(s) for s in sets], blocks, _join_lists(sets), ragged(dense.ravel(), [64] * len(sets), pa.int64()), ragged(folded.ravel(), [8] * len(sets), pa.int64())
 
-    schema = pa.schema([("doc", pa.int64()), ("size", pa.int32()), ("blocks", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int64())), ("dense", pa.list_(pa.int64()))])
+    schema = pa.schema([("doc", pa.int64()), ("size", pa.int32()), ("blocks", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int64())), ("dense", pa.list_(pa.int64())), ("folded", pa.list_(pa.int64()))])
     sets = saved(map_texts(texts.join(small(possible), "doc", "left_semi"), whole, schema), "sets")
     held = sets.select("doc", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc").alias("doc"))
     alone = small(saved(held.where("n = 1").groupBy("doc").agg(F.count("*").alias("alone")), "own-shingles"))

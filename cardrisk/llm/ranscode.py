@@ -36,7 +36,9 @@ class FrequencyTable:
 
     def encode(self, values: np.ndarray) -> tuple[bytes, bytes]:
         """Final states of the lanes, and the shared stream."""
-        place = np.searchsorted(self.ids, values)
+        place = np.zeros(int(self.ids.max(initial=0)) + 1, np.int64)
+        place[self.ids] = np.arange(len(self.ids))
+        place = place[values]
         states = np.full(min(LANES, len(values)), _LOW)
         shed = []
         for lo in range((len(values) - 1) // LANES * LANES, -1, -LANES) if len(values) else ():

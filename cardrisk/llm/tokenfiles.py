@@ -13,8 +13,10 @@ and a checkpoint per block (position, sizes and checksum of its ids).
 from __future__ import annotations
 
 import io
+import json
 import os
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,9 @@ from cardrisk.llm.store import read_range, write_file
 MARKER = b"TOKENS01"
 BLOCK_IDS = 1 << 19
 FILE_IDS = 1 << 23
-_MOST_REMEMBERED = 300_000
+#: Text that a task encodes; the more, the more often it meets words that it knows.
+TASK_BYTES = 1 << 26
+_MOST_REMEMBERED = 500_000
 #: Stands for a missing document id in the files.
 _NO_ID = -(2**63)
 #: These control characters end a word for ``str.split`` but not for the tokenizer.
@@ -43,24 +47,54 @@ def read_tokenizer(path: str | None = None) -> str:
         return f.read()
 
 
+#: How byte-level models spell bytes: printable ones as themselves, the others as characters from 256 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_SPELLING = dict(zip([b for b in range(256) if b not in _PRINTABLE], range(256, 512)))
+
+
+class _Memory(dict):
+    """Values by key, each made when it is first asked for."""
+
+    def __init__(self, make):
+        self.make = make
+
+    def __missing__(self, key):
+        value = self[key] = self.make(key)
+        return value
+
+
 class WordTokenizer:
-    """Encodes by white-space-delimited word, which is right for tokenizers that drop white space, and remembers words."""
+    """Encodes texts with a tokenizer that drops white space, each new word and each new piece of a word once.
+
+    The tokenizer's own normaliser, split pattern and model do the work; only
+    repeated words are taken from memory.
+    """
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        tokenizer = Tokenizer.from_str(definition)
+        self.normal, self.tokenize = tokenizer.normalizer.normalize_str, tokenizer.model.tokenize
+        self.split = regex.compile(json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.words, self.pieces = _Memory(self._word), _Memory(self._piece)
+
+    def _piece(self, piece: str) -> bytes:
+        if not (piece.isascii() and piece.isprintable()):
+            piece = piece.encode("utf-8", "surrogatepass").decode("latin-1").translate(_SPELLING)
+        return array("I", [t.id for t in self.tokenize(piece)]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        if word.isascii():
+            word = word.lower()
+            return self.pieces[word] if word.isalpha() else b"".join([self.pieces[p] for p in self.split(word)])
+        return b"".join([self.pieces[p] for p in self.split(self.normal(word))])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [regex.findall(r"\S+", t) if _ODD_SPACE.search(t) else t.split() for t in (t or "" for t in texts)]
-        if len(self.known) > _MOST_REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
-        self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for memory in (self.words, self.pieces):
+            if len(memory) > _MOST_REMEMBERED:
+                memory.clear()
+        split = (regex.findall(r"\S+", t) if _ODD_SPACE.search(t) else t.split() for t in (t or "" for t in texts))
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
 #: Arrays of the index: the table's ids and shares, the documents' ids and lengths, and five numbers for each block.
@@ -118,7 +152,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end: int = 2, id_
         if ids:
             yield flush()
 
-    ordered = docs.select(F.coalesce(named(id_col).cast("long"), F.lit(_NO_ID)).alias("doc"), named(text_col).alias("text")).repartitionByRange("doc").sortWithinPartitions("doc")
+    size = docs.agg(F.sum(F.octet_length(named(text_col)))).first()[0] or 0
+    ordered = docs.select(F.coalesce(named(id_col).cast("long"), F.lit(_NO_ID)).alias("doc"), named(text_col).alias("text")).repartitionByRange(size // TASK_BYTES + 1, "doc").sortWithinPartitions("doc")
     ordered.mapInArrow(run, from_arrow_schema(schema)).write.parquet(f"{folder}/files")
     return spark.read.schema(from_arrow_schema(schema)).parquet(f"{folder}/files")
 
