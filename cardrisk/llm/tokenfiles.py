@@ -31,6 +31,7 @@ from cardrisk.llm.store import read_range, write_file
 
 MARKER = b"TOKENS01"
 BLOCK_IDS = 1 << 19
+BLOCKS_PER_TASK = 16
 FILE_IDS = 1 << 23
 #: Text that a task encodes; the more, the more often it meets words that it knows.
 TASK_BYTES = 1 << 26
@@ -183,7 +184,8 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.parquet(f"{folder}/files")
     before = Window.orderBy("first_doc").rowsBetween(Window.unboundedPreceding, -1)
     files = files.withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
-    blocks = files.select("file", "start", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")).repartition("file", "block")
+    tasks = (files.agg(F.sum("blocks")).first()[0] or 0) // BLOCKS_PER_TASK + 1
+    blocks = files.select("file", "start", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")).repartition(tasks, "file", "block")
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary())])
 
     def run(batches):

@@ -26,6 +26,7 @@ from cardrisk.llm.store import read_range, write_file
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 1 << 28
+FRAMES_PER_TASK = 32
 #: Payloads below this size are always stored; a revisit record would be as large.
 LEAST_SHARED = 100
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -178,7 +179,8 @@ def _read(places: DataFrame, one: bool) -> DataFrame:
 
 def read_archives(index: DataFrame) -> DataFrame:
     """All records of the archives that ``index`` lists, frame by frame; revisits have no payload of their own."""
-    return _read(index.select("bundle", "frame").distinct().repartition("bundle", "frame"), one=False)
+    frames = index.select("bundle", "frame").distinct()
+    return _read(frames.repartition(frames.count() // FRAMES_PER_TASK + 1, "bundle", "frame"), one=False)
 
 
 def find_records(index: DataFrame, page_ids: list[int]) -> DataFrame:
