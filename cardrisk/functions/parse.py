@@ -18,9 +18,10 @@ def _strip(col: Column) -> Column:
 
 
 def parse_double(col: Column) -> Column:
-    """Text to double; anything but a decimal or scientific literal is null."""
+    """Text to double; anything but a decimal or scientific literal, and numbers too large for a double, are null."""
     text = _strip(col)
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    value = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def parse_int(col: Column) -> Column:

@@ -1,9 +1,8 @@
 """Spending segments: rule matching by gender, age band and population band.
 
-Rules form a small settings table (one row per segment, ordered by
-priority).  Its size is checked, then the rules are folded into a literal
-array that every card-holder row filters with a higher-order function, so
-assigning a segment needs neither a join nor a shuffle.
+Rules (one row per segment, ordered by priority) are gathered into one array
+per gender, which joins the card holders on gender and is filtered there by
+age and population.
 """
 
 from __future__ import annotations
@@ -13,27 +12,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from cardrisk.functions.calendar import completed_years, parse_date
 from cardrisk.functions.parse import parse_int
 
-MAX_RULES = 10_000
-
-
-def _rules_literal(rules: DataFrame) -> Column:
-    rows = rules.orderBy("priority").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} segment rules")
-    items = [
-        F.struct(
-            F.lit(int(r["priority"])).alias("priority"), F.lit(r["name"]).alias("name"),
-            F.lit(r["gender"]).alias("gender"),
-            F.lit(float(r["age_min"])).alias("age_min"), F.lit(float(r["age_max"])).alias("age_max"),
-            F.lit(float(r["pop_min"])).alias("pop_min"), F.lit(float(r["pop_max"])).alias("pop_max"),
-        )
-        for r in rows
-    ]
-    if not items:
-        return F.array().cast(
-            "array<struct<priority:int,name:string,gender:string,age_min:double,age_max:double,pop_min:double,pop_max:double>>"
-        )
-    return F.array(*items)
+RULE_TYPE = "struct<priority:int,name:string,gender:string,age_min:double,age_max:double,pop_min:double,pop_max:double>"
+RULE_FIELDS = ["priority", "name", "gender", "age_min", "age_max", "pop_min", "pop_max"]
 
 
 def with_age(holders: DataFrame, as_of: str = "2025-07-01") -> DataFrame:
@@ -44,7 +24,7 @@ def with_age(holders: DataFrame, as_of: str = "2025-07-01") -> DataFrame:
 
 def matching_rules(holders: DataFrame, rules: DataFrame, as_of: str = "2025-07-01") -> DataFrame:
     """Card holders with ``age``, ``city_pop_typed`` and ``matches``, the matching rules by priority."""
-    lit_rules = _rules_literal(rules)
+    by_gender = rules.groupBy("gender").agg(F.array_sort(F.collect_list(F.struct(*RULE_FIELDS))).alias("_rules"))
     df = with_age(holders, as_of).withColumn("_pop", parse_int(F.col("city_pop")))
     age, pop, gender = F.col("age"), F.col("_pop"), F.col("gender")
 
@@ -55,7 +35,9 @@ def matching_rules(holders: DataFrame, rules: DataFrame, as_of: str = "2025-07-0
             & (r["pop_min"] <= pop) & ((r["pop_max"] < 0) | (pop < r["pop_max"]))
         )
 
-    return df.withColumn("matches", F.filter(lit_rules, lambda r: F.coalesce(matches(r), F.lit(False))))
+    df = df.join(by_gender, "gender", "left").select(*df.columns, "_rules")
+    found = F.filter("_rules", lambda r: F.coalesce(matches(r), F.lit(False)))
+    return df.withColumn("matches", F.coalesce(found, F.array_compact(F.array(F.lit(None).cast(RULE_TYPE))))).drop("_rules")
 
 
 def assign_segment(holders: DataFrame, rules: DataFrame, as_of: str = "2025-07-01") -> DataFrame:

@@ -86,8 +86,9 @@ def card_velocity(
     def trailing(total, width: int) -> Column:
         return total.over(upto_now) - F.coalesce(total.over(before(width)), F.lit(0))
 
-    cents = F.col(amount).cast("decimal(18,2)")
-    has_amount = F.col(amount).isNotNull().cast("long")
+    # Wide enough for any sum of real amounts; numbers beyond it count as missing instead of failing the job.
+    cents = F.col(amount).try_cast("decimal(28,2)")
+    has_amount = cents.isNotNull().cast("long")
     per_merchant = Window.partitionBy(*key, merchant).orderBy(time, tiebreak)
     known = F.col(merchant).isNotNull()
     runs = both.withColumns({

@@ -73,7 +73,7 @@ def live_file_messages(lines: DataFrame) -> DataFrame:
     an empty field stays an empty string.
     """
     data = shard_data_lines(lines, require=False)
-    data = data.filter(F.trim(F.regexp_replace(F.col("line"), "\r$", "")) != F.lit(""))
+    data = data.filter(F.trim(F.regexp_replace(F.col("line"), "\r\\z", "")) != F.lit(""))
     fields = split_fields(F.col("line"), empty_as_null=False)
     cols = [fields[c].alias(c) for c in S.LIVE_COLUMNS]
     rows = data.select("file_name", "line_no", *cols)

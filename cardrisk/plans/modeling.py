@@ -48,8 +48,9 @@ _memo: dict[tuple, object] = {}
 
 def lake_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """A digest of the history's file listing; a new or replaced file changes it."""
-    files = sorted(spark.read.parquet(table_path(data_dir, "txn_lake")).inputFiles())
-    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+    meta = [F.col(f"_metadata.{c}").cast("string").alias(c) for c in ("file_path", "file_size", "file_modification_time")]
+    files = spark.read.parquet(table_path(data_dir, "txn_lake")).select(*meta).distinct().collect()
+    return hashlib.sha1("\n".join(sorted(map(str, files))).encode()).hexdigest()[:16]
 
 
 def registry_dir(spark: SparkSession, data_dir: str) -> str:
@@ -68,21 +69,22 @@ def model_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[st
 
 
 def fitted_model(spark: SparkSession, data_dir: str,
-                 params: ML.BoostParams = ML.BoostParams()) -> tuple[PipelineModel, str]:
-    """The lake's model for ``params`` and the folder it is saved in.
+                 params: ML.BoostParams = ML.BoostParams(), refit: bool = False) -> tuple[PipelineModel, str]:
+    """The lake's model for ``params`` and the folder it is saved in.  ``refit`` fits it anew in any case.
 
     A model saved earlier for the same file listing and settings is loaded
     instead of refitted (the fit is seeded, so it would come out the same).
     """
     fingerprint = lake_fingerprint(spark, data_dir)
     key = ("model", spark.sparkContext.applicationId, data_dir, fingerprint, params)
-    if key in _memo:
+    if key in _memo and not refit:
         return _memo[key]
     digest = hashlib.sha1(f"{fingerprint}|{sorted(params.as_dict().items())}".encode()).hexdigest()[:16]
     path = f"{registry_dir(spark, data_dir)}/fits/{digest}"
-    try:
+    saved = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/metadata")
+    if not refit and saved.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(saved):
         model = PipelineModel.load(path)
-    except Exception:
+    else:
         matrix, _, _ = model_inputs(spark, data_dir)
         model = ML.fit(matrix, params)
         model.write().overwrite().save(path)
@@ -117,7 +119,7 @@ def weekly_retrain(spark: SparkSession, data_dir: str, params: ML.BoostParams =
     the run to the run log; returns the bundle (its facts hold the result row).
     """
     matrix, lookups, fills = model_inputs(spark, data_dir)
-    model, _ = fitted_model(spark, data_dir, params)
+    model, _ = fitted_model(spark, data_dir, params, refit=True)
     counts = split_counts(matrix)
     validation = ML.score(model, matrix.filter(F.col("split") == VALIDATION), ["is_fraud"])
     threshold = float(M.threshold_sweep(validation, *SWEEP).first()["best_threshold"])
@@ -253,9 +255,6 @@ def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STRATEGIES_TABLE = "train_strategies"
-# The strategies table is a small settings table read on the driver; each
-# strategy is one distributed fit.  Refuse a table that is not small.
-MAX_STRATEGIES = 64
 STRATEGY_SCHEMA = ("strategy_id int, name string, auc double, precision double, recall double, "
                    "f1 double, threshold double")
 
@@ -281,8 +280,6 @@ def strategy_rows(matrix: DataFrame, strategy: dict, pos_weight: float) -> DataF
 
 def compare_strategies(spark: SparkSession, data_dir: str, strategies: DataFrame) -> DataFrame:
     """One model per strategy; cutoff tuned on validation, metrics on labelled test rows."""
-    if strategies.count() > MAX_STRATEGIES:
-        raise ValueError(f"more than {MAX_STRATEGIES} strategies")
     matrix, _, _ = model_inputs(spark, data_dir)
     train = matrix.filter((F.col("split") == TRAIN) & F.col("is_fraud").isNotNull())
     label_counts = train.agg(F.count_if(F.col("is_fraud") == 1).alias("f"),

@@ -53,6 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # Spark appends a per-application subfolder; jobs share its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="cardrisk-")
     spark.sparkContext.setCheckpointDir(local)
     return local

@@ -54,8 +54,14 @@ def overwrite_table(df: DataFrame, name: str, spark: SparkSession | None = None,
 
 
 def append_table(df: DataFrame, name: str, spark: SparkSession | None = None, path: str | None = None) -> DataFrame:
-    """Append ``df`` to the named catalog table, creating it when absent."""
+    """Append ``df`` to the files of the named catalog table and register it when absent.
+
+    The files outlive the session's catalog, so rows of earlier sessions stay.
+    """
     spark = spark or df.sparkSession
     location = path or f"{shared_dir(spark)}/tables/{name}"
-    df.write.mode("append").format("parquet").option("path", location).saveAsTable(name)
+    df.write.mode("append").parquet(location)
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=location, source="parquet")
+    spark.catalog.refreshTable(name)
     return spark.table(name)

@@ -40,7 +40,7 @@ def drop_malformed(lines: DataFrame) -> DataFrame:
 
 def strip_carriage_return(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def split_fields(line: Column, columns: list[str] = S.RAW_COLUMNS, empty_as_null: bool = True) -> dict[str, Column]:

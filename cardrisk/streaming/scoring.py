@@ -17,10 +17,8 @@ from cardrisk import schema as S
 from cardrisk.ml import bundle as B
 from cardrisk.operators import impute as I
 from cardrisk.plans.modeling import current_bundle, score_with_bundle
-from cardrisk.session import fresh_dir
 from cardrisk.sources.lake import table_path
-from cardrisk.streaming.jobs import attach_lookups_to_stream, decoded_stream, live_row_features
-from cardrisk.streaming.sinks import drain_to_parquet
+from cardrisk.streaming.jobs import attach_lookups_to_stream, decoded_stream, drain, live_row_features
 
 SCORED_COLUMNS = ["trans_num", "fraud_probability", "is_fraud_predicted"]
 
@@ -42,6 +40,4 @@ def score_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the live topic with the lake's current bundle until drained; return every scored row."""
     bundle = current_bundle(spark, data_dir)
     scored = score_stream(decoded_stream(spark, table_path(data_dir, "txn_messages")), bundle)
-    out = fresh_dir(spark, "scored-stream")
-    drain_to_parquet(scored, out, fresh_dir(spark, "scored-stream-checkpoint"))
-    return spark.read.parquet(out).select(*SCORED_COLUMNS)
+    return spark.read.parquet(drain(spark, scored, "scored-stream", data_dir)).select(*SCORED_COLUMNS)
