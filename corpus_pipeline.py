@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.llm import bytepair, leaks, neardup, quality, repeats
-from cardrisk.llm.frames import saved
+from cardrisk.llm.frames import saved, small
 from cardrisk.llm.jobs import ratings
 
 
@@ -29,7 +29,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words and more that an earlier document has; ``n_chars`` follows the text."""
     cut = repeats.remove_repeats(docs).select("doc_id", F.col("text").alias("_kept"))
-    both = docs.drop("text", "n_chars").join(cut, "doc_id")
+    both = cut.join(small(docs.drop("text", "n_chars")), "doc_id")
     return both.withColumns({"text": F.col("_kept"), "n_chars": F.length("_kept").cast("long")}).select(docs.columns)
 
 
