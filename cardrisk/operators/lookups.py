@@ -6,14 +6,17 @@ Keys are compared as exact text, and a key that is unseen or null gets nulls
 and applied to any other.
 
 The lookup tables are aggregates, so their size follows the number of
-distinct keys, not rows.  Joins are left to adaptive execution, which
-broadcasts a side only once its materialised size is known to be small.
+distinct keys, not rows.  They are saved before they are joined: Spark then
+knows their size when it plans, and broadcasts them while they are small
+instead of shuffling every row on a few busy keys.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from cardrisk.session import fresh_dir
+
 # Lookup name -> (key column, rate column, count column or None).
 LOOKUPS = {
     "category": ("category", "category_fraud_rate", "category_txn_count"),
@@ -59,6 +62,16 @@ def fit_lookups(train: DataFrame, label: str = "is_fraud") -> dict[str, DataFram
     return {name: lookup_table(train, name, label) for name in LOOKUPS}
 
 
+def save_lookups(lookups: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The lookups written to the shared folder and read back."""
+    out = {}
+    for name, table in lookups.items():
+        path = fresh_dir(table.sparkSession, f"lookup-{name}")
+        table.write.parquet(path)
+        out[name] = table.sparkSession.read.parquet(path)
+    return out
+
+
 def attach_lookups(df: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """Left-join the learned lookups onto every row by exact key text."""
     out = df

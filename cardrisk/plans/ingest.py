@@ -5,15 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from cardrisk import schema as S
-from cardrisk.functions.messages import encode_rows, json_object
+from cardrisk.functions.messages import encode_rows
+from cardrisk.session import fresh_dir
 from cardrisk.sources.lake import read_table
+from cardrisk.sources.messages import publish
 from cardrisk.sources.shards import (
-    drop_malformed, parse_shard_lines, shard_data_lines, split_fields,
+    drop_malformed, parse_shard_lines, shard_data_lines,
 )
 from cardrisk.plans.features import history
 
 BATCH_CAP = 500
 
+# Fields are plain text between separators: no quotes, and spaces are kept.
+FILE_FORMAT = {
+    "sep": "|", "header": "true", "quote": "\u0000", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def merge_live_shards_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shard's data lines, headers dropped, duplicates kept."""
@@ -49,37 +57,32 @@ def live_batches(lines: DataFrame, cap: int = BATCH_CAP, seed: int = 42) -> Data
 
 def write_live_batches(batches: DataFrame, folder: str) -> None:
     """Write one pipe-delimited file with a header per batch, in a folder per batch date."""
-    (
-        batches.repartition("batch_date").write.mode("overwrite").partitionBy("batch_date")
-        .option("sep", "|").option("header", "true").option("quote", "\u0000").option("emptyValue", "")
-        .csv(folder)
-    )
+    batches.repartition("batch_date").write.partitionBy("batch_date").options(**FILE_FORMAT).csv(folder)
 
 
-def prepare_live_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard files into unlabelled live batches of at most 500 rows per date."""
-    return live_batches(read_table(spark, data_dir, "shard_lines"))
+def read_live_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The batches that :func:`write_live_batches` wrote, with empty fields as null."""
+    schema = ", ".join(f"`{c}` string" for c in [*S.LIVE_COLUMNS, "batch_date"])
+    return spark.read.schema(schema).options(**FILE_FORMAT).csv(folder)
 
 
-def publish_history_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One JSON message per history row for the backfill topic."""
-    return encode_rows(history(spark, data_dir))
+def prepare_live_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write shard files as unlabelled live batches of at most 500 rows per date, and return what the files hold."""
+    folder = fresh_dir(spark, "live-batches")
+    write_live_batches(live_batches(read_table(spark, data_dir, "shard_lines")), folder)
+    return read_live_batches(spark, folder)
 
 
-def live_file_messages(lines: DataFrame) -> DataFrame:
-    """One JSON message per non-blank data line of each live file, without the label.
+def publish_history_messages_job(spark: SparkSession, data_dir: str, topic: str = "history",
+                                 kafka_servers: str | None = None) -> DataFrame:
+    """Publish one JSON message per history row to the backfill topic, and return the messages.
 
-    Fields pair with the header names; missing trailing fields are null and
-    an empty field stays an empty string.
+    Without ``kafka_servers`` the topic is a new folder of Parquet message files.
     """
-    data = shard_data_lines(lines, require=False)
-    data = data.filter(F.trim(F.regexp_replace(F.col("line"), "\r\\z", "")) != F.lit(""))
-    fields = split_fields(F.col("line"), empty_as_null=False)
-    cols = [fields[c].alias(c) for c in S.LIVE_COLUMNS]
-    rows = data.select("file_name", "line_no", *cols)
-    return rows.select("file_name", "line_no", json_object(S.LIVE_COLUMNS).alias("msg_value"))
-
-
-def publish_live_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """JSON messages for every line of every live file."""
-    return live_file_messages(read_table(spark, data_dir, "shard_lines"))
+    messages = encode_rows(history(spark, data_dir))
+    if kafka_servers:
+        publish(messages, topic, kafka_servers)
+        return messages
+    folder = fresh_dir(spark, f"topic-{topic}")
+    publish(messages, topic, path=folder)
+    return spark.read.parquet(folder)

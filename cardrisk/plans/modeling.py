@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, Row, SparkSession, Window, functions as F
 
 from cardrisk import schema as S
 from cardrisk.functions.messages import decode_values
@@ -29,10 +31,11 @@ from cardrisk.operators import impute as I
 from cardrisk.operators import metrics as M
 from cardrisk.operators.lookups import attach_lookups
 from cardrisk.operators.ordering import TEST, TRAIN, VALIDATION
-from cardrisk.operators.sampling import sample_capped
+from cardrisk.operators.sampling import sample_capped, undersample
 from cardrisk.plans.features import feature_frame
+from cardrisk.plans.sampling import oversampled
 from cardrisk.plans.training import split_features, training_matrix
-from cardrisk.session import cut_lineage, shared_dir
+from cardrisk.session import cut_lineage, path_exists, shared_dir
 from cardrisk.sources.lake import overwrite_table, read_raw_transactions, table_path
 from cardrisk.sources.messages import message_batch
 
@@ -42,6 +45,7 @@ REGISTRY_CONF = "cardrisk.model.registry"
 PREDICTIONS_TABLE = "fraud_predictions"
 EXPLAIN_ROWS = 2000
 SWEEP = (0.5, 0.999, 400)
+PARALLEL_FITS = 8
 
 _memo: dict[tuple, object] = {}
 
@@ -81,8 +85,7 @@ def fitted_model(spark: SparkSession, data_dir: str,
         return _memo[key]
     digest = hashlib.sha1(f"{fingerprint}|{sorted(params.as_dict().items())}".encode()).hexdigest()[:16]
     path = f"{registry_dir(spark, data_dir)}/fits/{digest}"
-    saved = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/metadata")
-    if not refit and saved.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(saved):
+    if not refit and path_exists(spark, f"{path}/metadata"):
         model = PipelineModel.load(path)
     else:
         matrix, _, _ = model_inputs(spark, data_dir)
@@ -261,17 +264,13 @@ STRATEGY_SCHEMA = ("strategy_id int, name string, auc double, precision double,
 
 def strategy_rows(matrix: DataFrame, strategy: dict, pos_weight: float) -> DataFrame:
     """Fitting rows for one strategy: train rows, resampled when the strategy asks, plus validation rows."""
-    from cardrisk.operators.oversample import oversample_minority
-    from cardrisk.operators.sampling import undersample
-
     rows = ML.fitting_rows(matrix, pos_weight)
     over, under = strategy.get("oversample_ratio"), strategy.get("undersample_ratio")
     if over is None or under is None:
         return rows
     seed = int(strategy.get("seed") or 42)
     train = matrix.filter((F.col("split") == TRAIN) & F.col("is_fraud").isNotNull())
-    grown = oversample_minority(train, S.NUMERIC_FEATURES, ratio=float(over), seed=seed,
-                                categorical=S.CATEGORICAL_FEATURES).drop("is_synthetic")
+    grown = oversampled(train, float(over), seed=seed).drop("is_synthetic")
     kept = cut_lineage(undersample(grown, float(under), seed, label="is_fraud"))
     resampled = ML.fitting_rows(kept, pos_weight, with_validation=False)
     validation = rows.filter(F.col(ML.IS_VALIDATION_COL))
@@ -286,11 +285,11 @@ def compare_strategies(spark: SparkSession, data_dir: str, strategies: DataFrame
                              F.count_if(F.col("is_fraud") == 0).alias("l")).first()
     imbalance = float(label_counts["l"]) / float(label_counts["f"]) if label_counts["f"] else 1.0
     labelled_test = matrix.filter((F.col("split") == TEST) & F.col("is_fraud").isNotNull())
-    out = []
-    for row in strategies.orderBy("strategy_id").collect():
+    defaults = ML.BoostParams()
+
+    def evaluate(row: Row) -> dict:
         s = row.asDict()
         pos_weight = float(s["pos_weight"]) if s.get("pos_weight") is not None else imbalance
-        defaults = ML.BoostParams()
         params = ML.BoostParams(
             max_depth=int(s.get("max_depth") or defaults.max_depth),
             learning_rate=float(s.get("learning_rate") or defaults.learning_rate),
@@ -301,11 +300,14 @@ def compare_strategies(spark: SparkSession, data_dir: str, strategies: DataFrame
         model = ML.fit(matrix, params, strategy_rows(matrix, s, pos_weight))
         validation = ML.score(model, matrix.filter(F.col("split") == VALIDATION), ["is_fraud"])
         threshold = float(M.threshold_sweep(validation, *SWEEP).first()["best_threshold"])
-        test = ML.score(model, labelled_test, ["is_fraud"])
+        test = cut_lineage(ML.score(model, labelled_test, ["is_fraud"]))
         metrics = evaluation_row(test, threshold).first().asDict()
-        out.append({"strategy_id": int(s["strategy_id"]), "name": s["name"], "auc": metrics["auc"],
-                    "precision": metrics["precision"], "recall": metrics["recall"], "f1": metrics["f1"],
-                    "threshold": threshold})
+        return {"strategy_id": int(s["strategy_id"]), "name": s["name"], "threshold": threshold,
+                **{name: metrics[name] for name in ("auc", "precision", "recall", "f1")}}
+
+    # A boosting round is a chain of short Spark jobs, so fits side by side fill the cluster.
+    with ThreadPool(PARALLEL_FITS) as pool:
+        out = pool.map(inheritable_thread_target(evaluate), strategies.orderBy("strategy_id").collect(), chunksize=1)
     return spark.createDataFrame(out, STRATEGY_SCHEMA)
 
 

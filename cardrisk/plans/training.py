@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cardrisk import schema as S
 from cardrisk.operators import impute as I
 from cardrisk.operators import profiling as P
-from cardrisk.operators.lookups import attach_lookups, fit_lookups, risk_rate_tables
+from cardrisk.operators.lookups import attach_lookups, fit_lookups, risk_rate_tables, save_lookups
 from cardrisk.operators.ordering import TRAIN, VALIDATION, time_series_folds, time_split
 from cardrisk.plans.features import feature_frame, history, typed_history
 from cardrisk.session import cut_lineage
@@ -43,7 +43,7 @@ def split_history(spark: SparkSession, data_dir: str, columns: list[str] | None
 def attach_risk_lookups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train-split lookups attached to every row."""
     df = split_history(spark, data_dir, ["trans_num", "unix_time", "category", "merchant", "state", "is_fraud"])
-    lookups = fit_lookups(df.filter(F.col("split") == TRAIN))
+    lookups = save_lookups(fit_lookups(df.filter(F.col("split") == TRAIN)))
     out = attach_lookups(df, lookups)
     return out.select("trans_num", "split", *S.LOOKUP_COLUMNS)
 
@@ -90,7 +90,7 @@ def training_matrix(featured_split: DataFrame) -> tuple[DataFrame, dict[str, Dat
     """
     featured_split = cut_lineage(featured_split)
     train = featured_split.filter(F.col("split") == TRAIN)
-    lookups = fit_lookups(train)
+    lookups = save_lookups(fit_lookups(train))
     with_lookups = attach_lookups(featured_split, lookups)
     fills = I.fit_fill_values(with_lookups.filter(F.col("split") == TRAIN), S.BASE_NUMERIC_FEATURES + S.LOOKUP_COLUMNS,
                               zero_fill=[c for c in S.LOOKUP_COLUMNS if c.endswith("_rate")])

@@ -8,11 +8,13 @@ only: commas, quotes and Unicode are ordinary text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from cardrisk import schema as S
+from cardrisk.functions.messages import json_object
 
 CUSTOMER_EXPORT = "customers.csv"
+LINE_SCHEMA = "file_name string, line_no int, line string"
 SEPARATOR = "|"
 MIN_SEPARATORS = len(S.RAW_COLUMNS) - 1
 
@@ -62,20 +64,15 @@ def parse_shard_lines(lines: DataFrame, keep_position: bool = True) -> DataFrame
     return lines.select(*cols)
 
 
-def read_shard_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard files of a folder as (file_name, line_no, line).
+def live_file_messages(lines: DataFrame) -> DataFrame:
+    """One JSON message per non-blank data line of each live file, without the label.
 
-    Each file is read whole (live shard files are capped in size by their
-    producer) and split into numbered lines, so line numbers are exact.
+    Fields pair with the header names; missing trailing fields are null and
+    an empty field stays an empty string.
     """
-    files = spark.read.option("wholetext", "true").text(folder).select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"), F.col("value")
-    )
-    return file_lines(files)
-
-
-def file_lines(files: DataFrame) -> DataFrame:
-    """Whole-file text rows (file_name, value) into numbered lines; a final newline ends the last line."""
-    text = F.regexp_replace(F.col("value"), "\n$", "")
-    exploded = files.select("file_name", F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"))
-    return exploded.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    data = shard_data_lines(lines, require=False)
+    data = data.filter(F.trim(F.regexp_replace(F.col("line"), "\r\\z", "")) != F.lit(""))
+    fields = split_fields(F.col("line"), empty_as_null=False)
+    cols = [fields[c].alias(c) for c in S.LIVE_COLUMNS]
+    rows = data.select("file_name", "line_no", *cols)
+    return rows.select("file_name", "line_no", json_object(S.LIVE_COLUMNS).alias("msg_value"))

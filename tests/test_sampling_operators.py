@@ -221,3 +221,19 @@ def test_synthetic_categoricals_are_the_neighbours_mode(spark):
             # Ties go to the smallest value, with null before any text.
             want = sorted((v for v in counts if counts[v] == top), key=lambda v: (v is not None, v or ""))[0]
             assert getattr(r, col) == want, (r.id, col)
+
+
+def test_neighbours_are_exact_across_blocks(spark):
+    rows, df = _mixed_frame(spark, n=150, seed=9)
+    args = dict(k=4, categorical=["category", "state"])
+    one_block = {(r.id, r.rank): r.nbr for r in near_neighbours(df, ["a", "b"], "id", window=1024, **args).collect()}
+    many_blocks = {(r.id, r.rank): r.nbr for r in near_neighbours(df, ["a", "b"], "id", window=16, **args).collect()}
+    assert len(one_block) == 4 * len(rows)
+    assert many_blocks == one_block
+
+
+def test_bernoulli_draws_copies_one_by_one(spark):
+    df = spark.range(0, 3000).select(F.lit("same").alias("a"), F.lit(None).cast("int").alias("b"))
+    kept = M.sample_bernoulli(df, 0.1, 42, block=700)
+    assert 230 < kept.count() < 370
+    assert kept.columns == ["a", "b"] and kept.distinct().count() == 1
