@@ -69,12 +69,15 @@ def number_rows(
 
 def number_by_time(df: DataFrame, time: str = "unix_time", tiebreak: str = "trans_num",
                    name: str = "row_index", with_total: str | None = None) -> DataFrame:
-    """Number rows by ``(time, tiebreak)``, both ascending with nulls first."""
+    """Number rows by ``(time, tiebreak)``, both ascending with nulls first.
+
+    All rows without a time share one bucket, so a longer prefix splits them.
+    """
     return number_rows(
         df,
         order=[time, tiebreak],
         coarse=F.floor(F.col(time) / 3600),
-        fine=[F.col(time), F.substring(F.col(tiebreak), 1, 3)],
+        fine=[F.col(time), F.when(F.col(time).isNull(), F.substring(tiebreak, 1, 12)).otherwise(F.substring(tiebreak, 1, 3))],
         name=name,
         with_total=with_total,
     )
