@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -45,6 +47,12 @@ def _cuts(batch: pa.RecordBatch, text: int, size: int, rows: int) -> list[int]:
     return cuts
 
 
+def _free_memory() -> None:
+    """Give back what earlier tasks left in a reused Python worker: tables in reference cycles, and Arrow's idle pages."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def map_texts(df: DataFrame, work, schema: pa.Schema, text: int = 1, size: int = 1 << 21, rows: int = 4096) -> DataFrame:
     """Run ``work(columns) -> columns`` over bounded blocks of rows, in Arrow batches.
 
@@ -54,6 +62,7 @@ def map_texts(df: DataFrame, work, schema: pa.Schema, text: int = 1, size: int =
     """
 
     def run(batches):
+        _free_memory()
         for batch in batches:
             cuts = _cuts(batch, text, size, rows)
             for lo, hi in zip(cuts, cuts[1:]):
