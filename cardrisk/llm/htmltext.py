@@ -8,8 +8,10 @@ of its presentation (the sequences of child elements) and that of its content
 (the pages on which each text appears).  Branches of low importance are removed
 from every page of the host.
 
-Elements whose role HTML itself or a common class name states need no
-statistics; they also settle sites with a handful of pages.
+What HTML itself or a common class name says about an element is known before
+any statistics.  It settles sites with a handful of pages.  On larger ones the
+tree also judges the branches inside an article; as they are likely to be text,
+only those of very low importance go.
 """
 
 from __future__ import annotations
@@ -44,6 +46,8 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 
 GAMMA = 0.9
 LEAST_IMPORTANCE = 0.5
+#: The same for branches inside an article.
+LEAST_IN_ARTICLE = 0.25
 LEAST_PAGES = 10
 
 
@@ -121,9 +125,11 @@ def read_page(page: str | None) -> tuple[list[tuple[str, str, str]], dict[str, s
     return blocks, shapes
 
 
-def _prefixes(path: str) -> list[str]:
+def _prefixes(path: str, inside: bool = False) -> list[str]:
+    """All branches that a path lies on, or only those inside its innermost article."""
     parts = path.split("/")
-    return ["/".join(parts[:n]) for n in range(2, len(parts) + 1)]
+    top = max((n for n, part in enumerate(parts, 1) if part.split(".")[0] in ARTICLE), default=1) if inside else 1
+    return ["/".join(parts[:n]) for n in range(top + 1, len(parts) + 1)]
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
@@ -135,7 +141,7 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
             blocks, shapes = read_page(page)
             out.append((host, "", "page", 0))
             out += {(host, path, "shape", zlib.crc32(shape.encode("utf-8", "surrogatepass"))) for path, shape in shapes.items()}
-            out += {(host, path, "text", zlib.crc32(text.encode("utf-8", "surrogatepass"))) for p, role, text in blocks if not role for path in _prefixes(p)}
+            out += {(host, path, "text", zlib.crc32(text.encode("utf-8", "surrogatepass"))) for p, role, text in blocks if role != "around" for path in _prefixes(p)}
         return zip(*out) if out else [()] * 4
 
     schema = pa.schema([("host", pa.string()), ("path", pa.string()), ("kind", pa.string()), ("value", pa.int64())])
@@ -148,15 +154,16 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
     texts = seen.where("kind = 'text'").join(total, "host").groupBy("host", "path").agg((1 - F.avg(F.log("n") / F.log("pages"))).alias("content"))
     own = F.pow(F.lit(GAMMA), F.col("styles"))
     importance = (1 - own) * F.col("presentation") + own * F.col("content")
-    low = texts.join(shapes, ["host", "path"]).where(importance < LEAST_IMPORTANCE)
+    least = F.when(F.col("path").rlike(f"/({'|'.join(sorted(ARTICLE))})([.][^/]*)?/"), LEAST_IN_ARTICLE).otherwise(LEAST_IMPORTANCE)
+    low = texts.join(shapes, ["host", "path"]).where(importance < least)
     return low.groupBy("host").agg(F.collect_set("path").alias("branches"))
 
 
 def main_text(page: str | None, branches: frozenset[str] = frozenset()) -> str:
-    """The page's article, one block per line.  If it marks an article, only that; otherwise all that no rule removes."""
+    """The page's article, one block per line, without the given branches.  A page that marks no article gives all that no rule removes."""
     blocks, _ = read_page(page)
-    marked = any(role == "article" for _, role, _ in blocks)
-    return "\n".join(text for path, role, text in blocks if role == "article" or not (role or marked or branches.intersection(_prefixes(path))))
+    wanted = "article" if any(role == "article" for _, role, _ in blocks) else ""
+    return "\n".join(text for path, role, text in blocks if role == wanted and not (branches and branches.intersection(_prefixes(path, role == "article"))))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -116,6 +116,18 @@ def test_style_tree_finds_layout(spark):
     assert any("top" in b for b in low.branches) and not any("text" in b for b in low.branches)
 
 
+def page_texts(spark, pages):
+    """Main texts in order of made-up pages of one site."""
+    rows = [(i, f"http://site.example/{i}", page) for i, page in enumerate(pages)]
+    return [r.text for r in sorted(htmltext.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect())]
+
+
+def test_layout_inside_articles_goes(spark):
+    articles = [[" ".join(prose(8)) for _ in range(3)] for _ in range(20)]
+    pages = [f"<body><article><div class=app-box>Read this in our app</div>{''.join(f'<p>{p}</p>' for p in a)}</article>" for a in articles]
+    assert page_texts(spark, pages) == ["\n".join(a) for a in articles]
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(v) for v in rng.normal(size=8).round(2)]) for i in range(300)]
