@@ -30,12 +30,16 @@ from cardrisk.llm.frames import map_texts, named, saved
 NO_TEXT = frozenset("head script style template noscript svg math iframe object canvas audio video select textarea button form nav footer aside dialog menu".split())
 #: Elements that hold the article by definition.
 ARTICLE = frozenset(["article", "main"])
+#: Elements that no name turns into a part around an article.
+NEVER_AROUND = ARTICLE | {"html", "body"}
 #: Words in class, id or role that name parts around an article.
 AROUND = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
     "disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo related search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names that say whether a page has such a part, not that the element is one.
+_STATE = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[-_]\S+|\S+[-_](?:open|closed|enabled|disabled))(?!\S)")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line; all others begin a new block.
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -52,18 +56,44 @@ LEAST_PAGES = 10
 
 
 class _Element:
-    __slots__ = ("tag", "path", "role", "children")
+    __slots__ = ("tag", "path", "parent", "beside", "role", "children", "article", "form", "size")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower() if attributes else ""
         label = tag + "".join("." + n for n in sorted(set(re.split(r"[\s/]+", names.strip()))) if n and not n.isdigit())
-        self.tag, self.children = tag, []
+        self.tag, self.parent, self.children, self.role, self.size = tag, parent, [], "", 0
         self.path = f"{parent.path}/{label}" if parent else label
-        inside = parent.role if parent else ""
-        if inside == "around" or tag in NO_TEXT or AROUND & set(re.split(r"[^a-z]+", names)) or (tag == "header" and inside != "article"):
-            self.role = "around"
+        # The outermost article, or else the main part, and the form that the element's text belongs to.
+        self.article, self.form = (parent.article, parent.form) if parent else (None, None)
+        nested = self.article is not None and self.article.tag == "article"
+        if tag in ARTICLE and not nested:
+            self.article = self
+        if tag == "form":
+            self.form = self
+        # An article inside another one can be a comment on it.
+        named = bool(names) and (tag not in NEVER_AROUND or tag == "article" and nested)
+        self.beside = tag in NO_TEXT or named and bool(AROUND & set(re.split(r"[^a-z]+", _STATE.sub(" ", names))))
+
+
+def _set_roles(elements: list[_Element]) -> None:
+    """Tell articles from what stands around them, for all elements in page order.
+
+    Whatever its name, an element around the page's longest article is only a
+    container, and so are others of the same path, and a form with most of the
+    page's text.
+    """
+    longest = max((e for e in elements if e.article is e), key=lambda e: e.size, default=None)
+    containers = set()
+    while longest:
+        containers.add(longest.path)
+        longest = longest.parent
+    for e in elements[1:]:
+        inside = e.parent.role
+        beside = e.beside and not (e.tag == "form" and 2 * e.size > elements[0].size)
+        if inside == "around" or (beside or e.tag == "header" and inside != "article") and e.path not in containers:
+            e.role = "around"
         else:
-            self.role = "article" if tag in ARTICLE else inside
+            e.role = "article" if e.tag in ARTICLE else inside
 
 
 def read_page(page: str | None) -> tuple[list[tuple[str, str, str]], dict[str, str]]:
@@ -74,13 +104,18 @@ def read_page(page: str | None) -> tuple[list[tuple[str, str, str]], dict[str, s
     """
     page = page or ""
     root = _Element("", "", None)
-    stack, blocks, shapes, text = [root], [], {}, []
+    stack, elements, blocks, shapes, text = [root], [root], [], {}, []
 
     def end_block():
         words = "".join(text).split()
         text.clear()
         if words:
-            blocks.append((stack[-1].path, stack[-1].role, " ".join(words)))
+            last, words = stack[-1], " ".join(words)
+            blocks.append((last, words))
+            if not _RAW.match(last.tag):
+                for whole in (root, last.article, last.form):
+                    if whole:
+                        whole.size += len(words)
 
     def close(depth: int):
         end_block()
@@ -119,10 +154,12 @@ def read_page(page: str | None) -> tuple[list[tuple[str, str, str]], dict[str, s
         stack[-1].children.append(tag)
         if tag not in _VOID:
             stack.append(_Element(tag, attributes, stack[-1]))
+            elements.append(stack[-1])
     text.append(html.unescape(page[at:]))
     close(1)
     end_block()
-    return blocks, shapes
+    _set_roles(elements)
+    return [(element.path, element.role, words) for element, words in blocks], shapes
 
 
 def _prefixes(path: str, inside: bool = False) -> list[str]:

@@ -110,6 +110,22 @@ def test_main_text():
     assert htmltext.main_text(None) == "" and htmltext.main_text("just text") == "just text"
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="single no-sidebar"><article>{}</article>',
+    '<body class="sidebar"><p>{}</p>',
+    '<body><div class="has-sidebar"><article>{}</article><div class=sidebar>Side</div></div>',
+    '<body><div class="has-sidebar"><p>{}</p></div>',
+    '<body><div class="share"><main>{}</main></div>',
+    '<body><main><div class="social"><article>{}</article></div><div class=comments><article>Nice</article></div></main>',
+    '<body><article class="post comments-open comment">{}<article class=comment>Nice</article></article>',
+    '<body><form><nav>Menu</nav><article>{}</article></form>',
+    '<body><a>Skip</a><form><nav>Menu</nav><p>{}</p></form>',
+])
+def test_containers_of_articles_stay(page):
+    text = "The text of the page, which is longer than what stands around it."
+    assert htmltext.main_text(page.format(text)).removeprefix("Skip\n") == text
+
+
 def test_style_tree_finds_layout(spark):
     pages = [("h", f"<body><div class=top><span>Same line</span></div><div class=text>{''.join(f'<p>{w}</p>' for w in prose(3 + i % 4))}</div>") for i in range(30)]
     low = htmltext.unimportant_branches(spark.createDataFrame(pages, "host string, html string")).first()
