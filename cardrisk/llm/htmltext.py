@@ -16,6 +16,7 @@ only those of very low importance go.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 import zlib
@@ -170,25 +171,34 @@ def _prefixes(path: str, inside: bool = False) -> list[str]:
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """``host`` and ``branches``: the paths to remove from pages of that host, from ``pages(host, html)``."""
+    """``host`` and ``branches``: the paths to remove from pages of that host, from ``pages(host, html)``.
+
+    Pages of a host with the same text count once, so an article doesn't look
+    like layout because the site has many copies of it.
+    """
 
     def work(hosts, pages):
-        out = []
-        for host, page in zip(hosts, pages):
+        digests, seen = [], []
+        crc = lambda text: zlib.crc32(text.encode("utf-8", "surrogatepass"))
+        for page in pages:
             blocks, shapes = read_page(page)
-            out.append((host, "", "page", 0))
-            out += {(host, path, "shape", zlib.crc32(shape.encode("utf-8", "surrogatepass"))) for path, shape in shapes.items()}
-            out += {(host, path, "text", zlib.crc32(text.encode("utf-8", "surrogatepass"))) for p, role, text in blocks if role != "around" for path in _prefixes(p)}
-        return zip(*out) if out else [()] * 4
-
-    schema = pa.schema([("host", pa.string()), ("path", pa.string()), ("kind", pa.string()), ("value", pa.int64())])
-    seen = map_texts(pages, work, schema).groupBy("host", "path", "kind", "value").agg(F.count("*").alias("n"))
+            blocks = [(path, text) for path, role, text in blocks if role != "around"]
+            digests.append(hashlib.sha256("\n".join(text for _, text in blocks).encode("utf-8", "surrogatepass")).digest()[:16])
+            found = {(path, "text", value) for p, text in blocks for value in [crc(text)] for path in _prefixes(p)}
+            seen.append([("", "page", 0), *((path, "shape", crc(shape)) for path, shape in shapes.items()), *sorted(found)])
+        return hosts, digests, seen
+
+    part = pa.struct([("path", pa.string()), ("kind", pa.string()), ("value", pa.int64())])
+    schema = pa.schema([("host", pa.string()), ("digest", pa.binary()), ("seen", pa.list_(part))])
+    distinct = map_texts(pages, work, schema).groupBy("host", "digest").agg(F.min("seen").alias("seen"))
+    seen = distinct.select("host", F.inline("seen")).groupBy("host", "path", "kind", "value").agg(F.count("*").alias("n"))
     seen = saved(seen, "style-tree")
     total = seen.where("kind = 'page'").select("host", F.col("n").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
     shapes = seen.where("kind = 'shape'").groupBy("host", "path").agg(F.sum("n").alias("m"), F.count("*").alias("styles"), F.sum(F.col("n") * F.log("n")).alias("nlogn"))
     # Entropy of shares n/m to the base m: 0 if all pages look the same, 1 if no two do.
     shapes = shapes.where("m > 1").select("host", "path", "styles", (1 - F.col("nlogn") / (F.col("m") * F.log("m"))).alias("presentation"))
-    texts = seen.where("kind = 'text'").join(total, "host").groupBy("host", "path").agg((1 - F.avg(F.log("n") / F.log("pages"))).alias("content"))
+    texts = seen.where("kind = 'text'").groupBy("host", "path").agg(F.avg(F.log("n")).alias("spread"))
+    texts = texts.join(total, "host").select("host", "path", (1 - F.col("spread") / F.log("pages")).alias("content"))
     own = F.pow(F.lit(GAMMA), F.col("styles"))
     importance = (1 - own) * F.col("presentation") + own * F.col("content")
     least = F.when(F.col("path").rlike(f"/({'|'.join(sorted(ARTICLE))})([.][^/]*)?/"), LEAST_IN_ARTICLE).otherwise(LEAST_IMPORTANCE)

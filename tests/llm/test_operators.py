@@ -144,6 +144,13 @@ def test_layout_inside_articles_goes(spark):
     assert page_texts(spark, pages) == ["\n".join(a) for a in articles]
 
 
+@pytest.mark.parametrize("articles, copies", [(1, 10), (20, 50)])
+def test_copies_of_a_page_are_not_layout(spark, articles, copies):
+    texts = [" ".join(prose(8)) for _ in range(articles)] * copies
+    pages = [f"<html><body><nav>{i}</nav><div class=text><p>{t}</p></div></body></html>" for i, t in enumerate(texts)]
+    assert page_texts(spark, pages) == texts
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(v) for v in rng.normal(size=8).round(2)]) for i in range(300)]
