@@ -46,11 +46,14 @@ def _band(size: int) -> int:
     return max(0, (size - 1).bit_length() - 6) if size else 0
 
 
-def _blocks(shingles: np.ndarray, band: int) -> np.ndarray:
-    """Keys of the compared blocks of the band's parity sketch; blocks on which nothing fell have none."""
+def _blocks(shingles: np.ndarray, band: int, percent: int) -> np.ndarray:
+    """Keys of the compared blocks of the band's parity sketch; blocks on which nothing fell have none.
+
+    Less similar sets differ in more shingles, so their blocks are half as wide.
+    """
     if band == 0:
         return mix(shingles ^ _SALT)
-    parts = max(BLOCKS, 1 << (band + 4))
+    parts = max(BLOCKS, 1 << (band + (4 if percent >= 75 else 5)))
     own = shingles[: np.searchsorted(shingles, np.uint64(min(2**64 - 1, (BLOCKS << 64) // parts)))]
     place = (own >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
     starts = np.flatnonzero(np.diff(place, prepend=np.uint64(2**32)))
@@ -63,9 +66,9 @@ def _blocks(shingles: np.ndarray, band: int) -> np.ndarray:
 def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Block keys in the set's own band and, if a partner could lie there, in the next one."""
     band = _band(len(shingles))
-    keys = _blocks(shingles, band)
+    keys = _blocks(shingles, band, percent)
     if _band(len(shingles) * 100 // percent) > band:
-        keys = np.concatenate([keys, _blocks(shingles, band + 1)])
+        keys = np.concatenate([keys, _blocks(shingles, band + 1, percent)])
     return keys
 
 

@@ -103,6 +103,17 @@ def test_archives_round_trip(spark):
     assert [bytes(r.payload) for r in warc.find_records(index, [3]).collect()] == [b"short"]
 
 
+@pytest.mark.parametrize("percent", [60, 74, 75])
+def test_pairs_at_the_limit_share_enough_blocks(percent):
+    """A quarter of 64 on average; fewer than three are then shared once in hundreds of thousands of pairs."""
+    rng, shared = np.random.default_rng(5), []
+    for _ in range(300):
+        large = rng.integers(0, 2**64, 256, np.uint64)
+        small = large[: -(-256 * percent // 100)]
+        shared.append(len(np.intersect1d(*(neardup.block_keys(np.sort(x), percent) for x in (large, small)))))
+    assert np.mean(shared) > neardup.BLOCKS / 4
+
+
 def test_main_text():
     page = """<head><title>t</title></head><body><nav><a>Menu</a></nav><div class="cookie-notice">We</div><article><header><h1>A &amp; B</h1></header>
     <p><b>one<br>two <p>three<script>"</p>"</script><div class=comments>nice</div></article><p>after<footer>f"""
