@@ -11,6 +11,7 @@ full; the others become revisit records that name it.
 
 from __future__ import annotations
 
+import hashlib
 import struct
 from datetime import datetime, timezone
 from urllib.parse import quote
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cardrisk.llm.frames import named, saved
+from cardrisk.llm.frames import named, saved, small
 from cardrisk.llm.store import read_range, write_file
 
 FRAME_BYTES = 1 << 20
@@ -64,7 +65,10 @@ def make_record(page_id: int, url: str | None, payload: bytes, digest: str, refe
 
 
 def parse_record(data: bytes, at: int = 0) -> tuple[tuple, int]:
-    """The record that begins at ``at``, as a row of ``_RECORD``, and where the next one begins."""
+    """The record that begins at ``at``, as a row of ``_RECORD``, and where the next one begins.
+
+    A response's payload must have the length and digest that its headers state.
+    """
     end = data.index(b"\r\n\r\n", at)
     version, *lines = data[at:end].decode("utf-8", "surrogatepass").split("\r\n")
     if version != "WARC/1.1":
@@ -75,7 +79,10 @@ def parse_record(data: bytes, at: int = 0) -> tuple[tuple, int]:
     http = dict(line.split(b": ", 1) for line in data[end + 4 : http_end - 4].split(b"\r\n")[1:])
     number = lambda name: int(fields[name][len("<urn:page:") : -1]) if name in fields else None
     payload = data[http_end:stop] if fields["WARC-Type"] == "response" else None
-    row = (number("WARC-Record-ID"), fields.get("WARC-Target-URI"), fields["WARC-Type"], number("WARC-Refers-To"), fields["WARC-Payload-Digest"].removeprefix("sha256:"), int(http[b"Content-Length"]), payload)
+    digest, length = fields["WARC-Payload-Digest"].removeprefix("sha256:"), int(http[b"Content-Length"])
+    if payload is not None and (len(payload), hashlib.sha256(payload).hexdigest()) != (length, digest):
+        raise ValueError(f"the payload of {fields['WARC-Record-ID']} is damaged")
+    row = (number("WARC-Record-ID"), fields.get("WARC-Target-URI"), fields["WARC-Type"], number("WARC-Refers-To"), digest, length, payload)
     return row, stop + 4
 
 
@@ -178,9 +185,22 @@ def _read(places: DataFrame, one: bool) -> DataFrame:
 
 
 def read_archives(index: DataFrame) -> DataFrame:
-    """All records of the archives that ``index`` lists, frame by frame; revisits have no payload of their own."""
+    """All records of the archives that ``index`` lists, frame by frame.
+
+    Revisits have no payload of their own; its digest and length are those of
+    the response they refer to, which must be there and agree with them.
+    """
     frames = index.select("bundle", "frame").distinct()
-    return _read(frames.repartition(frames.count() // FRAMES_PER_TASK + 1, "bundle", "frame"), one=False)
+    records = _read(frames.repartition(frames.count() // FRAMES_PER_TASK + 1, "bundle", "frame"), one=False)
+    facts = saved(records.drop("payload"), "record-facts")
+    revisits, responses = facts.where("record_type = 'revisit'"), facts.where("record_type = 'response'")
+    wanted = small(saved(revisits.select(F.col("refers_to").alias("page_id")).distinct(), "revisited"))
+    found = responses.join(wanted, "page_id", "left_semi").select(F.col("page_id").alias("refers_to"), "payload_digest", F.col("payload_bytes").alias("stored_bytes")).distinct()
+    revisits = revisits.join(small(saved(found, "revisited-payloads")), ["refers_to", "payload_digest"], "left")
+    damaged = F.raise_error(F.format_string("page %s refers to a payload that is not there", "page_id")).cast("long")
+    size = F.when(F.col("stored_bytes") == F.col("payload_bytes"), F.col("stored_bytes")).otherwise(damaged)
+    revisits = revisits.withColumn("payload_bytes", size).withColumn("payload", F.lit(None).cast("binary"))
+    return records.where("record_type = 'response'").unionByName(revisits.select(records.columns))
 
 
 def find_records(index: DataFrame, page_ids: list[int]) -> DataFrame:

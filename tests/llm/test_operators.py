@@ -103,6 +103,22 @@ def test_archives_round_trip(spark):
     assert [bytes(r.payload) for r in warc.find_records(index, [3]).collect()] == [b"short"]
 
 
+def test_damaged_archives_are_refused(spark):
+    # The damaged payload and the wrong reference are made up for this test.
+    record = warc.make_record(1, "u", b"x" * 200, plain.sha("x" * 200), None, "2025-01-01T00:00:00Z")
+    assert warc.parse_record(record)[0][-1] == b"x" * 200
+    with pytest.raises(ValueError, match="damaged"):
+        warc.parse_record(record.replace(b"xxxx", b"xxxy", 1))
+    folder = fresh_dir(spark, "archives")
+    index = warc.write_archives(spark.createDataFrame([(i, "u", "x" * 200) for i in (1, 2)], "page_id long, url string, html string").coalesce(1), folder)
+    bundle = warc._Bundle(folder)
+    bundle.add(2, warc.make_record(2, "u", b"x" * 200, plain.sha("x" * 200), 1, "2025-01-01T00:00:00Z"))
+    lone = spark.createDataFrame(bundle.write().to_pylist(), index.schema)
+    assert warc.read_archives(index.unionByName(lone)).count() == 3
+    with pytest.raises(Exception, match="not there"):
+        warc.read_archives(lone).collect()
+
+
 @pytest.mark.parametrize("percent", [60, 74, 75])
 def test_pairs_at_the_limit_share_enough_blocks(percent):
     """A quarter of 64 on average; fewer than three are then shared once in hundreds of thousands of pairs."""
