@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -60,11 +61,23 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+_made: set[str] = set()
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared folder for one run's outputs."""
-    import uuid
+    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _made.add(path)
+    return path
 
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder of intermediate results that :func:`fresh_dir` named in this process; refuse any other."""
+    if path not in _made:
+        raise ValueError(f"{path} was not made by this run")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    _made.discard(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
