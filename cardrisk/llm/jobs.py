@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import bytepair, htmltext, language, leaks, neardup, quality, repeats, tokenfiles, vectors, warc
+from cardrisk.llm import bytepair, codes, htmltext, language, leaks, neardup, quality, repeats, rules, tokenfiles, vectors, warc
 from cardrisk.session import fresh_dir
 
 
@@ -89,3 +89,15 @@ def write_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return vectors.nearest_by_product(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def compress_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A code of eight bytes for every vector, its squared error and that of its label, and the digest of the codebooks."""
+    coded, books = codes.encode_vectors(_table(spark, sf_dir, "embeddings"))
+    digest = F.lit(codes.codebook_digest(books)).alias("codebooks_sha256")
+    return codes.label_errors(coded).select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest)
+
+
+def check_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts of every document and whether it passes the quality rules."""
+    return rules.apply_rules(_table(spark, sf_dir, "documents"))
