@@ -53,6 +53,15 @@ def _free_memory() -> None:
     pa.default_memory_pool().release_unused()
 
 
+def blocks(batches, text: int = 1, size: int = 1 << 21, rows: int = 4096):
+    """The rows of a task's Arrow batches in bounded blocks, cut by the bytes of column number ``text``."""
+    _free_memory()
+    for batch in batches:
+        cuts = _cuts(batch, text, size, rows)
+        for lo, hi in zip(cuts, cuts[1:]):
+            yield batch.slice(lo, hi - lo)
+
+
 def map_texts(df: DataFrame, work, schema: pa.Schema, text: int = 1, size: int = 1 << 21, rows: int = 4096) -> DataFrame:
     """Run ``work(columns) -> columns`` over bounded blocks of rows, in Arrow batches.
 
@@ -62,12 +71,9 @@ def map_texts(df: DataFrame, work, schema: pa.Schema, text: int = 1, size: int =
     """
 
     def run(batches):
-        _free_memory()
-        for batch in batches:
-            cuts = _cuts(batch, text, size, rows)
-            for lo, hi in zip(cuts, cuts[1:]):
-                out = work(*(c.to_pylist() for c in batch.slice(lo, hi - lo).columns))
-                yield pa.RecordBatch.from_arrays([pa.array(v, f.type) if not isinstance(v, pa.Array) else v for v, f in zip(out, schema)], schema=schema)
+        for block in blocks(batches, text, size, rows):
+            out = work(*(c.to_pylist() for c in block.columns))
+            yield pa.RecordBatch.from_arrays([pa.array(v, f.type) if not isinstance(v, pa.Array) else v for v, f in zip(out, schema)], schema=schema)
 
     return df.mapInArrow(run, from_arrow_schema(schema))
 

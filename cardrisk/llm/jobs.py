@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import bytepair, codes, htmltext, language, leaks, neardup, quality, repeats, rules, tokenfiles, vectors, warc
+from cardrisk.llm import alignment, bytepair, codes, htmltext, language, leaks, neardup, quality, repeats, rules, tokenfiles, vectors, warc
 from cardrisk.session import fresh_dir
 
 
@@ -98,6 +98,15 @@ def compress_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return codes.label_errors(coded).select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest)
 
 
+def align_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How two tokenizers' tokens correspond in every document, and how common these links are in all of them."""
+    files = alignment.read_vocabularies()
+    aligned = alignment.align_texts(_table(spark, sf_dir, "documents"), files)
+    # The written groups are larger than the texts, so only their digest goes on.
+    aligned = aligned.withColumn("groups", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)))
+    return alignment.count_links(aligned, files).withColumnRenamed("groups", "groups_sha256")
+
+
 def check_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts of every document and whether it passes the quality rules."""
     return rules.apply_rules(_table(spark, sf_dir, "documents"))
