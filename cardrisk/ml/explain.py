@@ -1,180 +1,103 @@
 """Exact tree Shapley attributions of the boosted model's log-odds margin.
 
-For one leaf of one tree, the leaf's value v reaches a row when the row
-meets every condition on the path.  Group the path's conditions by feature:
-for feature j, o_j is 1 when the row meets all of j's conditions, and z_j is
-the share of training cover that follows j's branches (the product of the
-child-to-parent cover ratios).  The path-dependent tree Shapley value of
-feature i from this leaf is
-
-    v * (o_i - z_i) * sum_k w_k * [t^k] prod_{j != i} (z_j + o_j t),
-    w_k = k! (D - k - 1)! / D!,
-
-over the D features of the path; summed over leaves and trees this gives,
-with base value sum_leaves v * cover_leaf / cover_root, attributions that add
-up to the row's margin.  Paths are padded to the tree depth with players that
-have z = o = 1, which change no Shapley value, so every leaf has the same
-shape.  Since every o_j is 0 or 1, a leaf's attributions depend only on the
-pattern of o's: each task tabulates them once for the 2^D patterns and then
-looks rows up, so rows cost a gather and a scatter-add, in NumPy.
-
-The trees are read from MLlib's saved model (node splits, predictions and
-weighted counts); their size follows the number of rounds and the depth,
-never the data, and they are broadcast to the tasks.
+All rows that reach the same leaf of a tree agree in every condition of that
+tree, so they share its attributions.  These are tabulated once per tree and
+leaf; explaining a row then means looking its leaves up and adding by feature.
+
+The value of a set S of known features is the tree's expected output when a row
+follows its own branch at known features, and both branches in proportion to
+the training rows there at unknown ones.  With D levels there are 2^D sets, all
+computed for many trees at once.  Levels that ask for the same feature become
+known together.  The base value is the expected margin, and base value and
+attributions add up to the row's margin.
+
+Tables grow with the number of trees and their depth, never with the data.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, functions as F
-
-from cardrisk.ml.model import FEATURES_COL, booster
-
-# Trees larger than this many nodes are not broadcast (1,500 rounds of depth 6
-# stay well below it).
-MAX_BROADCAST_NODES = 5_000_000
-
-
-def tree_nodes(spark: SparkSession, model_path: str, model: PipelineModel) -> pd.DataFrame:
-    """The booster's nodes from its saved copy at ``model_path``: one row per (tree, node)."""
-    gbt = booster(model)
-    position = len(model.stages) - 1
-    data = spark.read.parquet(f"{model_path}/stages/{position}_{gbt.uid}/data")
-    nodes = data.select(
-        "treeID", "nodeData.id", "nodeData.prediction", F.col("nodeData.impurityStats")[0].alias("cover"),
-        "nodeData.leftChild", "nodeData.rightChild", "nodeData.split.featureIndex",
-        "nodeData.split.leftCategoriesOrThreshold", "nodeData.split.numCategories",
-    )
-    n = nodes.count()
-    if n > MAX_BROADCAST_NODES:
-        raise ValueError(f"model has {n} nodes, more than {MAX_BROADCAST_NODES} can be broadcast")
-    return nodes.toPandas()
-
-
-def leaf_paths(nodes: pd.DataFrame, weights: list[float], depth: int, n_features: int) -> dict[str, np.ndarray]:
-    """Per leaf: value, cover share and per-slot (feature, z, lo, hi, category mask)."""
-    values, shares, feats, zs, los, his, masks = [], [], [], [], [], [], []
-    for tree_id, tree in nodes.groupby("treeID"):
-        by_id = {int(r.id): r for r in tree.itertuples(index=False)}
-        scale = 2.0 * float(weights[int(tree_id)])
-        root_cover = float(by_id[0].cover)
-        stack = [(0, {})]
-        while stack:
-            node_id, conds = stack.pop()
-            node = by_id[node_id]
-            if int(node.leftChild) < 0:
-                slots = list(conds.items())[:depth]
-                f = np.full(depth, n_features, dtype=np.int64)
-                z = np.ones(depth)
-                lo = np.full(depth, -np.inf)
-                hi = np.full(depth, np.inf)
-                mk = np.zeros(depth, dtype=np.int64)
-                for d, (feat, c) in enumerate(slots):
-                    f[d], z[d], lo[d], hi[d], mk[d] = feat, c["z"], c["lo"], c["hi"], c["mask"]
-                values.append(scale * float(node.prediction))
-                shares.append(float(node.cover) / root_cover if root_cover > 0 else 0.0)
-                feats.append(f); zs.append(z); los.append(lo); his.append(hi); masks.append(mk)
-                continue
-            feat = int(node.featureIndex)
-            left, right = by_id[int(node.leftChild)], by_id[int(node.rightChild)]
-            parent_cover = float(node.cover)
-            for child, goes_left in ((left, True), (right, False)):
-                c = dict(conds.get(feat, {"z": 1.0, "lo": -np.inf, "hi": np.inf, "mask": -1}))
-                c["z"] *= float(child.cover) / parent_cover if parent_cover > 0 else 0.0
-                split = list(node.leftCategoriesOrThreshold)
-                if int(node.numCategories) > 0:
-                    left_mask = 0
-                    for cat in split:
-                        left_mask |= 1 << int(cat)
-                    full = (1 << int(node.numCategories)) - 1
-                    c["mask"] &= left_mask if goes_left else (full & ~left_mask)
-                elif goes_left:
-                    c["hi"] = min(c["hi"], split[0])
-                else:
-                    c["lo"] = max(c["lo"], split[0])
-                stack.append((int(child.id), {**conds, feat: c}))
-    return {
-        "value": np.array(values), "share": np.array(shares), "feature": np.array(feats),
-        "z": np.array(zs), "lo": np.array(los), "hi": np.array(his), "mask": np.array(masks),
-    }
-
-
-def pattern_table(z: np.ndarray) -> np.ndarray:
-    """Shapley weight of each slot for every on/off pattern: (leaves, 2^D, D), before v * (o - z)."""
-    n_leaves, depth = z.shape
-    w = np.array([math.factorial(k) * math.factorial(depth - k - 1) / math.factorial(depth) for k in range(depth)])
-    patterns = np.arange(2 ** depth)
-    on = ((patterns[:, None] >> np.arange(depth)[None, :]) & 1).astype(float)  # (P, D)
-    out = np.empty((n_leaves, len(patterns), depth))
-    for i in range(depth):
-        coef = np.zeros((n_leaves, len(patterns), depth))
-        coef[:, :, 0] = 1.0
-        for j in range(depth):
-            if j == i:
-                continue
-            zj = z[:, j][:, None, None]
-            oj = on[:, j][None, :, None]
-            shifted = np.concatenate([np.zeros_like(coef[:, :, :1]), coef[:, :, :-1]], axis=2)
-            coef = coef * zj + shifted * oj
-        factor = on[None, :, i] - z[:, i][:, None]
-        out[:, :, i] = (coef * w[None, None, :]).sum(axis=2) * factor
+from pyspark.sql import DataFrame, functions as F
+
+from cardrisk.ml import boosting
+from cardrisk.ml.boosting import Trees
+from cardrisk.ml.model import FraudModel, inputs, tree_inputs
+from cardrisk.session import ship_by_value
+
+
+def set_values(leaf: np.ndarray, cover: np.ndarray) -> np.ndarray:
+    """Expected outputs (trees, sets of known levels, leaves): bit d of a set or leaf stands for level d."""
+    n, depth = len(leaf), int(math.log2(leaf.shape[1]))
+    # The last axis of a leaf table is level 0.
+    cells = (n, *[2] * depth)
+    above = []
+    for d in range(depth):
+        part = cover.reshape(n, -1, 2, 1 << d).sum(axis=1)
+        total = part.sum(axis=1)
+        share = np.where(total > 0, part[:, 1] / np.where(total > 0, total, 1), 0.5)
+        above.append(share.reshape(n, *[1] * (depth - d), *[2] * d))
+    out = np.empty((n, 1 << depth, 1 << depth))
+    for known in range(1 << depth):
+        values = leaf.reshape(cells)
+        for d in reversed(range(depth)):
+            if not known >> d & 1:
+                low, high = np.split(values, 2, axis=depth - d)
+                values = low + (high - low) * above[d]
+        out[:, known] = np.broadcast_to(values, cells).reshape(n, -1)
     return out
 
 
-def attribute(x: np.ndarray, paths: dict[str, np.ndarray], table: np.ndarray, n_features: int) -> np.ndarray:
-    """Attributions (rows, n_features) for feature rows ``x`` (rows, n_features)."""
-    feat, lo, hi, mask = paths["feature"], paths["lo"], paths["hi"], paths["mask"]
-    n_leaves, depth = feat.shape
-    padded = np.concatenate([x, np.zeros((x.shape[0], 1))], axis=1)
-    vals = padded[:, feat]  # (rows, leaves, D)
-    with np.errstate(invalid="ignore"):
-        numeric = (np.isinf(hi)[None] | (vals <= hi[None])) & ~(vals <= lo[None])
-    cats = np.where(np.isnan(vals), -1, vals).astype(np.int64)
-    in_set = (cats >= 0) & (((mask[None] >> np.clip(cats, 0, 62)) & 1) == 1)
-    on = np.where(mask[None] >= 0, in_set, numeric)
-    on[:, feat == n_features] = True
-    pattern = (on.astype(np.int64) << np.arange(depth)[None, None, :]).sum(axis=2)  # (rows, leaves)
-    contrib = table[np.arange(n_leaves)[None, :], pattern] * paths["value"][None, :, None]
-    rows = x.shape[0]
-    index = (np.arange(rows)[:, None, None] * (n_features + 1) + feat[None]).ravel()
-    phi = np.bincount(index, weights=contrib.ravel(), minlength=rows * (n_features + 1))
-    return phi.reshape(rows, n_features + 1)[:, :n_features]
-
-
-def explain(model: PipelineModel, model_path: str, rows: DataFrame, n_features: int,
-            key: str = "trans_num", cells_per_batch: int = 2_000_000) -> DataFrame:
-    """(key, base_value, attributions) for every row of ``rows`` (model inputs)."""
-    import sys
-
-    from cardrisk.session import ship_by_value
-
-    ship_by_value(sys.modules[__name__])
-    spark = rows.sparkSession
-    gbt = booster(model)
-    nodes = tree_nodes(spark, model_path, model)
-    depth = max(int(gbt.getMaxDepth()), 1)
-    paths = leaf_paths(nodes, list(gbt.treeWeights), depth, n_features)
-    base = float((paths["value"] * paths["share"]).sum())
-    shared = spark.sparkContext.broadcast(paths)
-    prepared = PipelineModel(stages=model.stages[:-1]).transform(rows)
-    vectors = prepared.select(F.col(key), vector_to_array(F.col(FEATURES_COL)).alias("_x"))
-
-    batch_rows = max(1, cells_per_batch // max(1, paths["feature"].size))
-
-    def run(batches):
-        p = shared.value
-        table = pattern_table(p["z"])
-        for batch in batches:
-            for start in range(0, len(batch), batch_rows):
-                part = batch.iloc[start:start + batch_rows]
-                x = np.stack(part["_x"].to_numpy()) if len(part) else np.zeros((0, n_features))
-                phi = attribute(x.astype(float), p, table, n_features)
-                yield pd.DataFrame({key: part[key].to_numpy(), "base_value": base, "attributions": list(phi)})
-
-    schema = f"{key} string, base_value double, attributions array<double>"
-    return vectors.mapInPandas(run, schema)
+def leaf_attributions(trees: Trees, block: int = 128) -> tuple[np.ndarray, float]:
+    """Attributions (trees, leaves, levels) of the leaves to each level's feature, and the expected margin.
+
+    Of levels with the same feature, the first one has all of it.
+    """
+    depth = trees.feature.shape[1]
+    sets = np.arange(1 << depth)
+    weight = np.array([math.factorial(k) * math.factorial(depth - k - 1) / math.factorial(depth) for k in range(depth)])
+    out, base = np.zeros((len(trees), 1 << depth, depth)), trees.base
+    for at in range(0, len(trees), block):
+        part = slice(at, at + block)
+        # Levels without a split are no feature's.
+        feature = np.where(np.isinf(trees.border[part]), -1 - np.arange(depth), trees.feature[part])
+        first = (feature[:, :, None] == feature[:, None, :]).argmax(axis=2)
+        values = set_values(trees.leaf[part], trees.cover[part])
+        # A set of players knows every level whose feature is one of them.
+        known = sum(((sets[None, :] >> first[:, d, None]) & 1) << d for d in range(depth))
+        values = np.take_along_axis(values, known[:, :, None], axis=1)
+        base += float(values[:, 0, 0].sum())
+        for d in range(depth):
+            without = sets[(sets >> d & 1) == 0]
+            share = weight[[int(s).bit_count() for s in without]]
+            out[part, :, d] = np.einsum("tsl,s->tl", values[:, without | 1 << d] - values[:, without], share)
+    return out, base
+
+
+def attribute(trees: Trees, table: np.ndarray, x: np.ndarray, n_features: int, cells: int = 1 << 21) -> np.ndarray:
+    """Attributions (rows, features) of the rows ``x``."""
+    out, which = np.zeros((len(x), n_features)), np.arange(len(trees))
+    step = max(1, cells // max(1, trees.feature.size))
+    for at in range(0, len(x), step):
+        part = table[which, trees.leaves(x[at : at + step])].reshape(-1, trees.feature.size)
+        place = np.arange(len(part))[:, None] * n_features + trees.feature.ravel()
+        out[at : at + step] = np.bincount(place.ravel(), part.ravel(), len(part) * n_features).reshape(-1, n_features)
+    return out
+
+
+def explain(model: FraudModel, rows: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns, base_value and attributions (one per feature) for every row of model inputs."""
+    ship_by_value(boosting, sys.modules[__name__])
+    table, base = leaf_attributions(model.trees)
+    shared = rows.sparkSession.sparkContext.broadcast((model.trees, table))
+    n_features = len(model.features)
+
+    @F.pandas_udf("array<double>")
+    def attributions(x: pd.DataFrame) -> pd.Series:
+        return pd.Series(list(attribute(*shared.value, x.to_numpy(np.float64), n_features)))
+
+    columns = [F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(inputs(model.features, model.categorical))]
+    return tree_inputs(model, rows).select(*keep, F.lit(base).alias("base_value"), attributions(F.struct(*columns)).alias("attributions"))

@@ -18,7 +18,6 @@ import logging
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession, Window, functions as F
 
 from cardrisk import schema as S
@@ -35,7 +34,7 @@ from cardrisk.operators.sampling import sample_capped, undersample
 from cardrisk.plans.features import feature_frame
 from cardrisk.plans.sampling import oversampled
 from cardrisk.plans.training import split_features, training_matrix
-from cardrisk.session import cut_lineage, path_exists, shared_dir
+from cardrisk.session import cut_lineage, list_files, path_exists, shared_dir
 from cardrisk.sources.lake import overwrite_table, read_raw_transactions, table_path
 from cardrisk.sources.messages import message_batch
 
@@ -46,15 +45,15 @@ PREDICTIONS_TABLE = "fraud_predictions"
 EXPLAIN_ROWS = 2000
 SWEEP = (0.5, 0.999, 400)
 PARALLEL_FITS = 8
+#: Leaf penalty of strategies that name none.
+DEFAULT_L2 = 3.0
 
 _memo: dict[tuple, object] = {}
 
 
 def lake_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """A digest of the history's file listing; a new or replaced file changes it."""
-    meta = [F.col(f"_metadata.{c}").cast("string").alias(c) for c in ("file_path", "file_size", "file_modification_time")]
-    files = spark.read.parquet(table_path(data_dir, "txn_lake")).select(*meta).distinct().collect()
-    return hashlib.sha1("\n".join(sorted(map(str, files))).encode()).hexdigest()[:16]
+    return hashlib.sha1("\n".join(list_files(spark, table_path(data_dir, "txn_lake"))).encode()).hexdigest()[:16]
 
 
 def registry_dir(spark: SparkSession, data_dir: str) -> str:
@@ -72,9 +71,8 @@ def model_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[st
     return _memo[key]
 
 
-def fitted_model(spark: SparkSession, data_dir: str,
-                 params: ML.BoostParams = ML.BoostParams(), refit: bool = False) -> tuple[PipelineModel, str]:
-    """The lake's model for ``params`` and the folder it is saved in.  ``refit`` fits it anew in any case.
+def fitted_model(spark: SparkSession, data_dir: str, params: ML.BoostParams = ML.BoostParams(), refit: bool = False) -> ML.FraudModel:
+    """The lake's model for ``params``.  ``refit`` fits it anew in any case.
 
     A model saved earlier for the same file listing and settings is loaded
     instead of refitted (the fit is seeded, so it would come out the same).
@@ -85,20 +83,20 @@ def fitted_model(spark: SparkSession, data_dir: str,
         return _memo[key]
     digest = hashlib.sha1(f"{fingerprint}|{sorted(params.as_dict().items())}".encode()).hexdigest()[:16]
     path = f"{registry_dir(spark, data_dir)}/fits/{digest}"
-    if not refit and path_exists(spark, f"{path}/metadata"):
-        model = PipelineModel.load(path)
+    if not refit and path_exists(spark, f"{path}/facts/_SUCCESS"):
+        _memo[key] = ML.load(spark, path)
     else:
         matrix, _, _ = model_inputs(spark, data_dir)
-        model = ML.fit(matrix, params)
-        model.write().overwrite().save(path)
-    _memo[key] = (model, path)
+        _memo[key] = ML.fit(matrix, params)
+        if not path_exists(spark, path):
+            ML.save(spark, _memo[key], path)
     return _memo[key]
 
 
 def train_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the boosted trees (early-stopped on validation) and score every test-split row."""
     matrix, _, _ = model_inputs(spark, data_dir)
-    model, _ = fitted_model(spark, data_dir)
+    model = fitted_model(spark, data_dir)
     scored = ML.score(model, matrix.filter(F.col("split") == TEST), ["trans_num", "is_fraud"])
     return scored.select("trans_num", "is_fraud", "fraud_probability")
 
@@ -122,7 +120,7 @@ def weekly_retrain(spark: SparkSession, data_dir: str, params: ML.BoostParams =
     the run to the run log; returns the bundle (its facts hold the result row).
     """
     matrix, lookups, fills = model_inputs(spark, data_dir)
-    model, _ = fitted_model(spark, data_dir, params, refit=True)
+    model = fitted_model(spark, data_dir, params, refit=True)
     counts = split_counts(matrix)
     validation = ML.score(model, matrix.filter(F.col("split") == VALIDATION), ["is_fraud"])
     threshold = float(M.threshold_sweep(validation, *SWEEP).first()["best_threshold"])
@@ -133,7 +131,7 @@ def weekly_retrain(spark: SparkSession, data_dir: str, params: ML.BoostParams =
     result = {"run_id": version, "n_train": counts[TRAIN], "n_val": counts[VALIDATION], "n_test": counts[TEST],
               "threshold": threshold, **metrics}
     facts = {"lake": lake_fingerprint(spark, data_dir), "params": params.as_dict(),
-             "rounds": ML.rounds_used(model), "result": result}
+             "rounds": len(model.trees), "result": result}
     saved = B.save_bundle(spark, registry, model, S.MODEL_FEATURES, threshold, lookups, fills, facts, version)
     B.set_current(spark, registry, saved.version)
     one = spark.createDataFrame([result], RETRAIN_SCHEMA)
@@ -203,7 +201,7 @@ def model_bundle_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
             raise AssertionError("bundle loaded by version and by pointer differ")
     matrix, _, _ = model_inputs(spark, data_dir)
     test = matrix.filter(F.col("split") == TEST)
-    original, _ = fitted_model(spark, data_dir, ML.BoostParams(**bundle.facts["params"]))
+    original = fitted_model(spark, data_dir, ML.BoostParams(**bundle.facts["params"]))
     first = ML.score(original, test, ["row_index"]).select("row_index", F.col("fraud_probability").alias("a"))
     second = ML.score(by_version.model, test, ["row_index"]).select("row_index", F.col("fraud_probability").alias("b"))
     third = ML.score(by_pointer.model, test, ["row_index"]).select("row_index", F.col("fraud_probability").alias("c"))
@@ -220,7 +218,7 @@ def model_bundle_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance_job(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The ``top`` features by the model's split-gain importance (normalised over all 25)."""
-    model, _ = fitted_model(spark, data_dir)
+    model = fitted_model(spark, data_dir)
     rows = spark.createDataFrame(ML.importances(model), "feature string, importance double")
     order = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
     ranked = rows.withColumn("rank", F.row_number().over(order))
@@ -230,9 +228,9 @@ def feature_importance_job(spark: SparkSession, data_dir: str, top: int = 20) ->
 def explain_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree Shapley attributions for up to 2,000 test rows drawn by seeded hash."""
     matrix, _, _ = model_inputs(spark, data_dir)
-    model, path = fitted_model(spark, data_dir)
+    model = fitted_model(spark, data_dir)
     test = matrix.filter(F.col("split") == TEST).select("trans_num", *S.MODEL_FEATURES)
-    return explain(model, path, sample_capped(test, EXPLAIN_ROWS), len(S.MODEL_FEATURES))
+    return explain(model, sample_capped(test, EXPLAIN_ROWS), ["trans_num"])
 
 
 def explain_summary(explained: DataFrame, features: list[str] = S.MODEL_FEATURES) -> DataFrame:
@@ -295,7 +293,7 @@ def compare_strategies(spark: SparkSession, data_dir: str, strategies: DataFrame
             learning_rate=float(s.get("learning_rate") or defaults.learning_rate),
             max_rounds=int(s.get("max_rounds") or defaults.max_rounds),
             pos_weight=pos_weight,
-            seed=int(s.get("seed") or defaults.seed),
+            l2_leaf=float(s["l2_leaf"]) if s.get("l2_leaf") is not None else DEFAULT_L2,
         )
         model = ML.fit(matrix, params, strategy_rows(matrix, s, pos_weight))
         validation = ML.score(model, matrix.filter(F.col("split") == VALIDATION), ["is_fraud"])
@@ -305,7 +303,7 @@ def compare_strategies(spark: SparkSession, data_dir: str, strategies: DataFrame
         return {"strategy_id": int(s["strategy_id"]), "name": s["name"], "threshold": threshold,
                 **{name: metrics[name] for name in ("auc", "precision", "recall", "f1")}}
 
-    # A boosting round is a chain of short Spark jobs, so fits side by side fill the cluster.
+    # On a small history a fit runs in few tasks, so fits side by side fill the cluster.
     with ThreadPool(PARALLEL_FITS) as pool:
         out = pool.map(inheritable_thread_target(evaluate), strategies.orderBy("strategy_id").collect(), chunksize=1)
     return spark.createDataFrame(out, STRATEGY_SCHEMA)

@@ -86,6 +86,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Path, size and modification time of every data file at or below ``path``, in ascending order."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, files = [], store.listFiles(target, True)
+    while files.hasNext():
+        file = files.next()
+        if not file.getPath().getName().startswith(("_", ".")):
+            found.append(f"{file.getPath().toString()}|{file.getLen()}|{file.getModificationTime()}")
+    return sorted(found)
+
+
 def oldest_file(spark: SparkSession, path: str) -> str:
     """Path, size and modification time of the oldest data file at or below ``path``; empty if there is none."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,98 +1,86 @@
-"""Tree Shapley attributions checked against brute-force Shapley values on a tiny ensemble.
+"""Tree Shapley attributions checked against brute-force Shapley values.
 
-The rows are made up for these tests.  The model has a categorical input
-(split as category sets) and a constant input that no tree can use.
+The rows are made up for these tests.  The model has a categorical input and a
+constant input that no tree can use.
 """
 
 import math
 import random
-import tempfile
 from itertools import combinations
 
 import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from cardrisk.ml.explain import explain, tree_nodes
-from cardrisk.ml.model import FEATURES_COL
+from cardrisk.ml import model as ML
+from cardrisk.ml.explain import explain, leaf_attributions
+from cardrisk.plans.modeling import explain_summary
 
-SLOTS = ["a", "b", "category_index", "c"]
+FEATURES = ["amt", "hour", "category", "month"]
 
 
-def _rows(n=400, seed=2):
+def _rows(n=500, seed=2):
     rng = random.Random(seed)
     rows = []
     for i in range(n):
-        a, b = rng.uniform(0, 10), rng.uniform(-5, 5)
-        cat = rng.choice(["food", "travel", "online"])
-        risk = a / 10 + (0.5 if cat == "online" else 0) + (0.3 if b > 2 else 0)
-        rows.append((f"r{i:04d}", a, b, cat, 1.0, 1 if rng.random() < risk / 2 else 0))
+        amt, hour, cat = rng.uniform(0, 10), float(rng.randrange(24)), rng.choice(["food", "travel", "online", None])
+        risk = amt / 10 + (0.5 if cat == "online" else 0) + (0.3 if hour < 6 else 0)
+        rows.append((f"r{i:04d}", i * 9000, "validation" if i % 4 == 0 else "train", amt, hour, cat, 1.0, int(rng.random() < risk / 2)))
     return rows
 
 
-def _fit(spark):
-    df = spark.createDataFrame(_rows(), "id string, a double, b double, category string, c double, label int")
-    stages = [
-        StringIndexer(inputCol="category", outputCol="category_index", stringOrderType="alphabetAsc"),
-        VectorAssembler(inputCols=SLOTS, outputCol=FEATURES_COL),
-        GBTClassifier(featuresCol=FEATURES_COL, labelCol="label", maxIter=4, maxDepth=3, seed=1),
-    ]
-    model = Pipeline(stages=stages).fit(df)
-    path = tempfile.mkdtemp(prefix="cardrisk-test-model-") + "/model"
-    model.write().save(path)
-    return df, model, path
-
-
-def _brute_force(nodes, weights, x):
-    trees = {t: {int(r.id): r for r in g.itertuples(index=False)} for t, g in nodes.groupby("treeID")}
-
-    def value(tree, node_id, known):
-        node = tree[node_id]
-        if int(node.leftChild) < 0:
-            return float(node.prediction)
-        left, right = tree[int(node.leftChild)], tree[int(node.rightChild)]
-        f = int(node.featureIndex)
-        if f in known:
-            split = list(node.leftCategoriesOrThreshold)
-            goes_left = x[f] in split if int(node.numCategories) > 0 else x[f] <= split[0]
-            return value(tree, int((left if goes_left else right).id), known)
-        return (float(left.cover) * value(tree, int(left.id), known)
-                + float(right.cover) * value(tree, int(right.id), known)) / float(node.cover)
+def fitted(spark):
+    df = spark.createDataFrame(_rows(), "trans_num string, unix_time long, split string, amt double, hour double, category string, month double, is_fraud int")
+    return df, ML.fit(df, ML.BoostParams(max_depth=4, max_rounds=5, learning_rate=0.3, l2_leaf=1.0), features=FEATURES)
 
-    def margin(known):
-        return sum(2.0 * weights[t] * value(tree, 0, known) for t, tree in trees.items())
 
-    n = len(x)
-    phi = np.zeros(n)
+def _brute_force(trees, x):
+    def value(t, known, d=0, leaf=0):
+        """Expected output of tree ``t`` from level ``d`` on, where the lower bits of the leaf are given."""
+        if d == trees.feature.shape[1]:
+            return trees.leaf[t, leaf]
+        f, above = trees.feature[t, d], leaf | 1 << d
+        if f in known:
+            return value(t, known, d + 1, above if x[f] > trees.border[t, d] else leaf)
+        numbers = np.arange(trees.leaf.shape[1])
+        cover = [trees.cover[t, numbers % (2 << d) == side].sum() for side in (leaf, above)]
+        share = cover[1] / sum(cover) if sum(cover) else 0.5
+        return (1 - share) * value(t, known, d + 1, leaf) + share * value(t, known, d + 1, above)
+
+    margin = lambda known: trees.base + sum(value(t, known) for t in range(len(trees)))
+    n, phi = len(x), np.zeros(len(x))
     for i in range(n):
-        others = [j for j in range(n) if j != i]
         for size in range(n):
             w = math.factorial(size) * math.factorial(n - size - 1) / math.factorial(n)
-            for subset in combinations(others, size):
-                phi[i] += w * (margin(set(subset) | {i}) - margin(set(subset)))
+            for subset in combinations([j for j in range(n) if j != i], size):
+                phi[i] += w * (margin({*subset, i}) - margin(set(subset)))
     return margin(set()), phi
 
 
 def test_attributions_match_brute_force_and_add_up(spark):
-    df, model, path = _fit(spark)
-    sample = df.filter(F.col("id") < "r0030").select("id", "a", "b", "category", "c")
-    got = {r["id"]: r for r in explain(model, path, sample, len(SLOTS), key="id").collect()}
-    scored = model.transform(sample).select("id", vector_to_array("rawPrediction").alias("raw"),
-                                            vector_to_array(FEATURES_COL).alias("x")).collect()
-    nodes = tree_nodes(spark, path, model)
-    weights = list(model.stages[-1].treeWeights)
-    assert len(got) == len(scored) == 30
-    assert (nodes["numCategories"] > 0).any(), "the trees should split the categorical as a set"
-    for r in scored:
-        out = got[r["id"]]
-        log_odds = 2.0 * r["raw"][1]
-        total = out["base_value"] + sum(out["attributions"])
-        assert abs(total - log_odds) <= 1e-6 * max(1.0, abs(log_odds)), r["id"]
-        base, phi = _brute_force(nodes, weights, list(r["x"]))
-        assert abs(out["base_value"] - base) < 1e-9
-        assert np.allclose(out["attributions"], phi, atol=1e-9), (r["id"], out["attributions"], phi)
+    df, model = fitted(spark)
+    assert any(len(set(f)) < len(f) for f in model.trees.feature.tolist()), "some tree should ask for a feature twice"
+    sample = df.filter(F.col("trans_num") < "r0012")
+    got = {r["trans_num"]: r for r in explain(model, sample, ["trans_num"]).collect()}
+    margins = {r["trans_num"]: r["margin"] for r in ML.score(model, sample, ["trans_num"]).collect()}
+    inputs = ML.tree_inputs(model, sample).select("trans_num", *ML.inputs(model.features, model.categorical)).collect()
+    assert len(got) == len(inputs) == 12
+    for name, *x in inputs:
+        out = got[name]
+        assert abs(out["base_value"] + sum(out["attributions"]) - margins[name]) <= 1e-9
+        base, phi = _brute_force(model.trees, x)
+        assert abs(out["base_value"] - base) < 1e-9 and np.allclose(out["attributions"], phi, atol=1e-9)
         # The constant input is never split on.
         assert out["attributions"][3] == 0.0
+
+
+def test_blocks_of_trees_change_nothing(spark):
+    _, model = fitted(spark)
+    whole, base = leaf_attributions(model.trees)
+    parts, again = leaf_attributions(model.trees, block=2)
+    assert np.array_equal(whole, parts) and abs(base - again) < 1e-12
+
+
+def test_summary_ranks_mean_absolute_attributions(spark):
+    rows = spark.createDataFrame([("t1", 0.0, [1.0, -3.0, 0.5]), ("t2", 0.0, [-2.0, 0.0, 2.5])], "trans_num string, base_value double, attributions array<double>")
+    out = explain_summary(rows, ["a", "b", "c"]).orderBy("rank").collect()
+    assert [tuple(r) for r in out] == [(1, "a", 1.5), (2, "b", 1.5), (3, "c", 1.5)]
