@@ -18,7 +18,7 @@ import logging
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from cardrisk import schema as S
 from cardrisk.functions.messages import decode_values
@@ -260,19 +260,12 @@ STRATEGY_SCHEMA = ("strategy_id int, name string, auc double, precision double,
                    "f1 double, threshold double")
 
 
-def strategy_rows(matrix: DataFrame, strategy: dict, pos_weight: float) -> DataFrame:
-    """Fitting rows for one strategy: train rows, resampled when the strategy asks, plus validation rows."""
-    rows = ML.fitting_rows(matrix, pos_weight)
-    over, under = strategy.get("oversample_ratio"), strategy.get("undersample_ratio")
-    if over is None or under is None:
-        return rows
-    seed = int(strategy.get("seed") or 42)
+def resampled_train(matrix: DataFrame, over: float, under: float, seed: int = 42) -> DataFrame:
+    """Labelled train rows with frauds added up to ``over`` and legitimate rows drawn down to ``under``."""
     train = matrix.filter((F.col("split") == TRAIN) & F.col("is_fraud").isNotNull())
-    grown = oversampled(train, float(over), seed=seed).drop("is_synthetic")
-    kept = cut_lineage(undersample(grown, float(under), seed, label="is_fraud"))
-    resampled = ML.fitting_rows(kept, pos_weight, with_validation=False)
-    validation = rows.filter(F.col(ML.IS_VALIDATION_COL))
-    return resampled.unionByName(validation)
+    # Drawing reads the grown rows several times, so they are saved first.
+    grown = cut_lineage(oversampled(train, over, seed=seed).drop("is_synthetic"))
+    return cut_lineage(undersample(grown, under, seed, label="is_fraud"))
 
 
 def compare_strategies(spark: SparkSession, data_dir: str, strategies: DataFrame) -> DataFrame:
@@ -284,9 +277,17 @@ def compare_strategies(spark: SparkSession, data_dir: str, strategies: DataFrame
     imbalance = float(label_counts["l"]) / float(label_counts["f"]) if label_counts["f"] else 1.0
     labelled_test = matrix.filter((F.col("split") == TEST) & F.col("is_fraud").isNotNull())
     defaults = ML.BoostParams()
+    rows = [r.asDict() for r in strategies.orderBy("strategy_id").collect()]
+    ratios = {(s.get("oversample_ratio"), s.get("undersample_ratio")) for s in rows}
+    resampled = {r: resampled_train(matrix, *map(float, r)) for r in ratios if None not in r}
 
-    def evaluate(row: Row) -> dict:
-        s = row.asDict()
+    def training_rows(ratios: tuple, pos_weight: float) -> DataFrame:
+        rows = ML.fitting_rows(matrix, pos_weight)
+        if ratios not in resampled:
+            return rows
+        return ML.fitting_rows(resampled[ratios], pos_weight, with_validation=False).unionByName(rows.filter(F.col(ML.IS_VALIDATION_COL)))
+
+    def evaluate(s: dict) -> dict:
         pos_weight = float(s["pos_weight"]) if s.get("pos_weight") is not None else imbalance
         params = ML.BoostParams(
             max_depth=int(s.get("max_depth") or defaults.max_depth),
@@ -295,7 +296,7 @@ def compare_strategies(spark: SparkSession, data_dir: str, strategies: DataFrame
             pos_weight=pos_weight,
             l2_leaf=float(s["l2_leaf"]) if s.get("l2_leaf") is not None else DEFAULT_L2,
         )
-        model = ML.fit(matrix, params, strategy_rows(matrix, s, pos_weight))
+        model = ML.fit(matrix, params, training_rows((s.get("oversample_ratio"), s.get("undersample_ratio")), pos_weight))
         validation = ML.score(model, matrix.filter(F.col("split") == VALIDATION), ["is_fraud"])
         threshold = float(M.threshold_sweep(validation, *SWEEP).first()["best_threshold"])
         test = cut_lineage(ML.score(model, labelled_test, ["is_fraud"]))
@@ -305,7 +306,7 @@ def compare_strategies(spark: SparkSession, data_dir: str, strategies: DataFrame
 
     # On a small history a fit runs in few tasks, so fits side by side fill the cluster.
     with ThreadPool(PARALLEL_FITS) as pool:
-        out = pool.map(inheritable_thread_target(evaluate), strategies.orderBy("strategy_id").collect(), chunksize=1)
+        out = pool.map(inheritable_thread_target(evaluate), rows, chunksize=1)
     return spark.createDataFrame(out, STRATEGY_SCHEMA)
 
 
