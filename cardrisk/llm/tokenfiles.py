@@ -68,7 +68,8 @@ class WordTokenizer:
     """Encodes texts with a tokenizer that drops white space, each new word and each new piece of a word once.
 
     The tokenizer's own normaliser, split pattern and model do the work; only
-    repeated words are taken from memory.
+    repeated words are taken from memory.  Added tokens, such as an end-of-text
+    mark written in a text, get their own ids, as the library gives them.
     """
 
     def __init__(self, definition: str):
@@ -77,6 +78,8 @@ class WordTokenizer:
         tokenizer = Tokenizer.from_str(definition)
         self.normal, self.tokenize = tokenizer.normalizer.normalize_str, tokenizer.model.tokenize
         self.split = regex.compile(json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.added = {t["content"]: array("I", [t["id"]]).tobytes() for t in json.loads(definition)["added_tokens"]}
+        self.split_added = regex.compile(f"({'|'.join(map(regex.escape, self.added)) or '(?!)'})").split
         self.words, self.pieces = _Memory(self._word), _Memory(self._piece)
 
     def _piece(self, piece: str) -> bytes:
@@ -90,12 +93,17 @@ class WordTokenizer:
             return self.pieces[word] if word.isalpha() else b"".join([self.pieces[p] for p in self.split(word)])
         return b"".join([self.pieces[p] for p in self.split(self.normal(word))])
 
+    def _text(self, text: str) -> bytes:
+        words = regex.findall(r"\S+", text) if _ODD_SPACE.search(text) else text.split()
+        return b"".join(map(self.words.__getitem__, words))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         for memory in (self.words, self.pieces):
             if len(memory) > _MOST_REMEMBERED:
                 memory.clear()
-        split = (regex.findall(r"\S+", t) if _ODD_SPACE.search(t) else t.split() for t in (t or "" for t in texts))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        texts = [t or "" for t in texts]
+        marked = [any(token in t for token in self.added) for t in texts]
+        return [b"".join(self.added.get(part) or self._text(part) for part in self.split_added(t)) if m else self._text(t) for t, m in zip(texts, marked)]
 
 
 #: Arrays of the index: the table's ids and shares, the documents' ids and lengths, and five numbers for each block.

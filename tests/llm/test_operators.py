@@ -52,6 +52,16 @@ def test_remove_repeats(spark, texts, most, monkeypatch):
     assert got == plain.remove_repeats(dict(enumerate(texts)))
 
 
+def test_texts_with_added_tokens_get_the_library_ids():
+    from tokenizers import Tokenizer
+
+    definition = tokenfiles.read_tokenizer()
+    library = Tokenizer.from_str(definition)
+    texts = ["<|endoftext|>", "one<|startoftext|>Two <|endoftext|><|endoftext|> é\u0301 three's", "<|ENDOFTEXT|> <|endoftext |>", "e<|endoftext|>\u0301 a\x1cb", "plain"]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in tokenfiles.WordTokenizer(definition).encode(texts)]
+    assert got == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_find_leaks(spark, texts):
     items = [(1, " ".join(plain.SPACED.findall(texts[0])[20:45])), (2, "one, TWO"), (3, None), (4, "..."), (5, "one two"), (10, texts[50])]
     table = spark.createDataFrame(items, "item_id long, text string")
