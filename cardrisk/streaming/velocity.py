@@ -18,6 +18,7 @@ hours of rows; idle cards keep one row.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,6 +58,9 @@ def card_frames(times: np.ndarray, ids: list, cents: np.ndarray, merchants: list
     pref_sum = np.concatenate([[0], np.cumsum(np.where(amt_ok, cents, 0.0))])
     pref_cnt = np.concatenate([[0], np.cumsum(amt_ok.astype(np.int64))])
     out = {c: [] for c in VELOCITY_COLUMNS}
+    # Both ends of the frame only move forward, so each row enters and leaves the count once.
+    seen: Counter = Counter()
+    first = last = 0
     for p in np.nonzero(new_mask)[0]:
         t = times[p]
         hi = int(np.searchsorted(times, t, side="right"))
@@ -68,7 +72,14 @@ def card_frames(times: np.ndarray, ids: list, cents: np.ndarray, merchants: list
         out["txn_count_24h"].append(hi - lo24)
         out["spend_24h"].append(spend)
         out["avg_amt_24h"].append(spend / count_amt if count_amt else None)
-        out["unique_merchants_24h"].append(len({m for m in merchants[lo24:hi] if m is not None}))
+        seen.update(m for m in merchants[last:hi] if m is not None)
+        for m in merchants[first:lo24]:
+            if m is not None:
+                seen[m] -= 1
+                if not seen[m]:
+                    del seen[m]
+        first, last = lo24, hi
+        out["unique_merchants_24h"].append(len(seen))
         if p > 0:
             out["time_since_last_txn"].append(int(t - times[p - 1]))
         else:
