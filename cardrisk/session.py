@@ -90,6 +90,8 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     """Path, size and modification time of every data file at or below ``path``, in ascending order."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(target):
+        return []
     found, files = [], store.listFiles(target, True)
     while files.hasNext():
         file = files.next()
@@ -98,20 +100,6 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(found)
 
 
-def oldest_file(spark: SparkSession, path: str) -> str:
-    """Path, size and modification time of the oldest data file at or below ``path``; empty if there is none."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not store.exists(target):
-        return ""
-    found, files = [], store.listFiles(target, True)
-    while files.hasNext():
-        file = files.next()
-        if not file.getPath().getName().startswith(("_", ".")):
-            found.append((file.getModificationTime(), file.getPath().toString(), file.getLen()))
-    return "|".join(map(str, min(found, default=())))
-
-
 def ship_by_value(*modules) -> None:
     """Serialise the given modules' functions by value into Python tasks.
 
