@@ -9,9 +9,9 @@ of its presentation (the sequences of child elements) and that of its content
 from every page of the host.
 
 What HTML itself or a common class name says about an element is known before
-any statistics.  It settles sites with a handful of pages.  On larger ones the
-tree also judges the branches inside an article; as they are likely to be text,
-only those of very low importance go.
+any statistics.  The tree also judges the branches inside an article; as they are
+likely to be text, only those of very low importance go.  The fewer pages a site
+has, the more alike they must be before anything is removed.
 """
 
 from __future__ import annotations
@@ -35,33 +35,51 @@ ARTICLE = frozenset(["article", "main"])
 NEVER_AROUND = ARTICLE | {"html", "body"}
 #: Words in class, id or role that name parts around an article.
 AROUND = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
-    "disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo related search share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
+    "disqus feedback footer gdpr masthead menu modal nav navbar navigation newsletter notice notices popup promo related search share sharing sidebar signup "
+    "social sponsor sponsored subscribe toolbar widget".split()
+)
+#: Words that such names are put together with: ``site-footer`` is a footer, but ``related-work`` is not a list of links.
+WITH_AROUND = frozenset(
+    "area articles bar block bottom box button buttons column container content form global group icons inner item items left links list main mobile "
+    "overlay page panel posts primary reader readers right row secondary section site slot stories thread top unit user users wrap wrapper".split()
 )
-#: Names that say whether a page has such a part, not that the element is one.
-_STATE = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[-_]\S+|\S+[-_](?:open|closed|enabled|disabled))(?!\S)")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line; all others begin a new block.
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _CLOSES_P = re.compile(r"(?:address|article|aside|blockquote|div|dl|fieldset|footer|form|h[1-6]|header|hr|main|menu|nav|ol|p|pre|section|table|ul)$")
 _RAW = re.compile(r"(?:script|style|textarea|title|iframe|noscript|template)$")
-_TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|$)""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+# A quote only begins a value right after an equals sign; elsewhere it is a character like any other.
+_VALUE = r"""=\s*(?:"[^"]*"|'[^']*'|[^\s>]*)"""
+_TAG = re.compile(rf"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|{_VALUE})*+)(?:>|$)""", re.S)
+_ATTRIBUTE = re.compile(rf"""([^\s=>/"']+)\s*({_VALUE})""")
 
 GAMMA = 0.9
 LEAST_IMPORTANCE = 0.5
 #: The same for branches inside an article.
 LEAST_IN_ARTICLE = 0.25
-LEAST_PAGES = 10
+#: Any branch counts as important on this many pages besides those of the site, so a few pages alone prove little.
+PRIOR_PAGES = 2
+
+
+def _names(attributes: str) -> list[str]:
+    """All names in class, id and role, in lower case."""
+    values = (value[1:].strip().strip("\"'") for name, value in _ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id", "role"))
+    return [name for value in values for name in value.lower().split()]
+
+
+def names_layout(name: str) -> bool:
+    """Whether a whole class name, id or role says that an element stands around the article."""
+    parts = {p for p in re.split(r"[^a-z]+", name) if p}
+    return bool(parts & AROUND) and parts <= AROUND | WITH_AROUND
 
 
 class _Element:
     __slots__ = ("tag", "path", "parent", "beside", "role", "children", "article", "form", "size")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower() if attributes else ""
-        label = tag + "".join("." + n for n in sorted(set(re.split(r"[\s/]+", names.strip()))) if n and not n.isdigit())
+        names = _names(attributes) if attributes else []
+        label = tag + "".join("." + n for n in sorted({part for n in names for part in n.split("/")}) if n and not n.isdigit())
         self.tag, self.parent, self.children, self.role, self.size = tag, parent, [], "", 0
         self.path = f"{parent.path}/{label}" if parent else label
         # The outermost article, or else the main part, and the form that the element's text belongs to.
@@ -72,8 +90,8 @@ class _Element:
         if tag == "form":
             self.form = self
         # An article inside another one can be a comment on it.
-        named = bool(names) and (tag not in NEVER_AROUND or tag == "article" and nested)
-        self.beside = tag in NO_TEXT or named and bool(AROUND & set(re.split(r"[^a-z]+", _STATE.sub(" ", names))))
+        named = tag not in NEVER_AROUND or tag == "article" and nested
+        self.beside = tag in NO_TEXT or named and any(map(names_layout, names))
 
 
 def _set_roles(elements: list[_Element]) -> None:
@@ -193,14 +211,15 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
     distinct = map_texts(pages, work, schema).groupBy("host", "digest").agg(F.min("seen").alias("seen"))
     seen = distinct.select("host", F.inline("seen")).groupBy("host", "path", "kind", "value").agg(F.count("*").alias("n"))
     seen = saved(seen, "style-tree")
-    total = seen.where("kind = 'page'").select("host", F.col("n").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    total = seen.where("kind = 'page'").select("host", F.col("n").alias("pages")).where("pages > 1")
     shapes = seen.where("kind = 'shape'").groupBy("host", "path").agg(F.sum("n").alias("m"), F.count("*").alias("styles"), F.sum(F.col("n") * F.log("n")).alias("nlogn"))
     # Entropy of shares n/m to the base m: 0 if all pages look the same, 1 if no two do.
     shapes = shapes.where("m > 1").select("host", "path", "styles", (1 - F.col("nlogn") / (F.col("m") * F.log("m"))).alias("presentation"))
     texts = seen.where("kind = 'text'").groupBy("host", "path").agg(F.avg(F.log("n")).alias("spread"))
-    texts = texts.join(total, "host").select("host", "path", (1 - F.col("spread") / F.log("pages")).alias("content"))
+    texts = texts.join(total, "host").select("host", "path", "pages", (1 - F.col("spread") / F.log("pages")).alias("content"))
     own = F.pow(F.lit(GAMMA), F.col("styles"))
-    importance = (1 - own) * F.col("presentation") + own * F.col("content")
+    measured = (1 - own) * F.col("presentation") + own * F.col("content")
+    importance = (measured * F.col("pages") + PRIOR_PAGES) / (F.col("pages") + PRIOR_PAGES)
     least = F.when(F.col("path").rlike(f"/({'|'.join(sorted(ARTICLE))})([.][^/]*)?/"), LEAST_IN_ARTICLE).otherwise(LEAST_IMPORTANCE)
     low = texts.join(shapes, ["host", "path"]).where(importance < least)
     return low.groupBy("host").agg(F.collect_set("path").alias("branches"))

@@ -163,6 +163,26 @@ def test_containers_of_articles_stay(page):
     assert htmltext.main_text(page.format(text)).removeprefix("Skip\n") == text
 
 
+@pytest.mark.parametrize("part, text", [
+    ("<p title=it's>One</p><p>Two 'it's</p>", "One\nTwo 'it's"),
+    ('<p class="a"">One</p>', "One"),
+    ("<p title='a>b' class=x>One</p><p data-x=a=\"b>Two</p>", "One\nTwo"),
+    ('<p class="social-science">One</p><p id="ad-hoc">Two</p><section class="related-work">Three</section>', "One\nTwo\nThree"),
+    ('<p>One</p><div class="gdpr-consent">No</div><div class="reader-feedback">No</div><div id=related-posts>No</div>', "One"),
+    ('<p data-class="footer" title="class=footer">One</p>', "One"),
+])
+def test_attributes_are_read_as_browsers_do(part, text):
+    assert htmltext.main_text(f"<body><article>{part}</article>") == text
+
+
+def test_small_sites_have_a_style_tree(spark):
+    texts = [[" ".join(prose(8)) for _ in range(2)] for _ in range(5)]
+    pages = [f"<body><div class=x1>Our motto</div><div class=x2><p>{a}</p><p>{b}</p></div></body>" for a, b in texts]
+    assert page_texts(spark, pages) == ["\n".join(t) for t in texts]
+    # Two pages prove nothing.
+    assert page_texts(spark, pages[:2]) == ["\n".join(["Our motto", *t]) for t in texts[:2]]
+
+
 def test_style_tree_finds_layout(spark):
     pages = [("h", f"<body><div class=top><span>Same line</span></div><div class=text>{''.join(f'<p>{w}</p>' for w in prose(3 + i % 4))}</div>") for i in range(30)]
     low = htmltext.unimportant_branches(spark.createDataFrame(pages, "host string, html string")).first()
