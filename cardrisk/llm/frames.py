@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import gc
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cardrisk.session import fresh_dir
+from cardrisk.session import discard, fresh_dir
 
 
 def named(name: str) -> Column:
@@ -19,17 +20,35 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
+_written: list[str] = []
+
+
+def saved(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
     """Write ``df`` below the shared folder and continue from the files.
 
     The work runs once, survives lost executors, and Spark knows the size of
     what it reads, so it broadcasts a small table and shuffles a large one.
+    Inside :func:`intermediates`, only tables with ``keep`` outlive the block.
     """
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
+    if not keep:
+        _written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def intermediates(spark: SparkSession):
+    """Delete the tables that were saved inside the block at its end."""
+    start = len(_written)
+    try:
+        yield
+    finally:
+        for path in _written[start:]:
+            discard(spark, path)
+        del _written[start:]
+
+
 def small(df: DataFrame, most: int = 1_000_000) -> DataFrame:
     """Have a saved table of at most ``most`` narrow rows sent to every task; Spark shuffles a larger one."""
     return F.broadcast(df) if df.count() <= most else df

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.llm.components import components
-from cardrisk.llm.frames import map_texts, named, ragged, saved, small
+from cardrisk.llm.frames import intermediates, map_texts, named, ragged, saved, small
 from cardrisk.llm.words import encode, mix, shingle_sets
 
 BLOCKS = 64
@@ -115,7 +115,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if not 60 <= percent <= 100:
         raise ValueError("percent must lie between 60 and 100")
     texts = docs.select(named(id_col).cast("long").alias("doc"), named(text_col).alias("text"))
+    with intermediates(docs.sparkSession):
+        return saved(_grouped(texts, words, percent), "groups", keep=True)
 
+
+def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
     def sketch(ids, texts):
         sets = shingle_sets(encode(texts, lower=True), words)
         total = [int(s.sum()) if len(s) else 0 for s in sets]

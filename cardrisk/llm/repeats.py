@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cardrisk.llm.frames import map_texts, named, ragged, saved
+from cardrisk.llm.frames import intermediates, map_texts, named, ragged, saved, small
 from cardrisk.llm.words import encode, spans, split_words, windows
 
 GRAM = 10
@@ -183,15 +183,8 @@ def cut_words(text: bytes, begin: np.ndarray, gone: np.ndarray) -> bytes:
     return b"".join(kept) + text[at:]
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_words``, ``n_removed`` and the remaining ``text``.
-
-    Words are runs of anything but ASCII white space, compared as they are.
-    Windows are judged on the input, not on what is left, so the result does not
-    depend on any order of work.  A null text stays null and has no words;
-    texts shorter than a window stay whole, as do repeats inside one document.
-    """
-    texts = docs.select(named(id_col).cast("long").alias("doc"), named(text_col).alias("text"))
+def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
+    """For every document with a repeated window, ``marks``: its pieces with a flag per window."""
 
     def cut(ids, texts):
         anchor, piece, owner, start, count = find_pieces(split_words(encode(texts)), window)
@@ -216,7 +209,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return anchor, piece, doc, kinds, ragged(flat, length, pa.int64())
 
     schema = pa.schema([("anchor", pa.int64()), ("piece", pa.int64()), ("doc", pa.int64()), ("kinds", pa.int64()), ("words", pa.list_(pa.int64()))])
-    read_words = saved(map_texts(texts.join(holders, "doc"), read, schema), "piece-words")
+    holders = saved(holders, "holders")
+    # Only texts that are needed are shuffled.
+    needed = texts.join(small(holders.select("doc")), "doc", "left_semi")
+    read_words = saved(map_texts(needed.join(holders, "doc"), read, schema), "piece-words")
     matched = _match_shards(read_words.where(F.col("kinds") <= MOST_PIECES).drop("kinds"), window)
     crowded = _count_windows(read_words.where(F.col("kinds") > MOST_PIECES).drop("kinds"), window)
     alone = first.join(several, "anchor", "left_anti").select("anchor", "piece", F.array("at.doc").alias("firsts"))
@@ -225,7 +221,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # One flag per window, or a single one for a piece whose windows all have the same first document.
     flags = F.transform("firsts", lambda f: f < F.col("doc"))
     marks = pieces.join(firsts, ["anchor", "piece"]).select("doc", "start", "count", flags.alias("gone")).where(F.exists("gone", lambda g: g))
-    marks = marks.groupBy("doc").agg(F.collect_list(F.struct("start", "count", "gone")).alias("marks"))
+    return marks.groupBy("doc").agg(F.collect_list(F.struct("start", "count", "gone")).alias("marks"))
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_words``, ``n_removed`` and the remaining ``text``.
+
+    Words are runs of anything but ASCII white space, compared as they are.
+    Windows are judged on the input, not on what is left, so the result does not
+    depend on any order of work.  A null text stays null and has no words;
+    texts shorter than a window stay whole, as do repeats inside one document.
+    """
+    texts = docs.select(named(id_col).cast("long").alias("doc"), named(text_col).alias("text"))
+    with intermediates(docs.sparkSession):
+        marks = saved(_repeated_windows(texts, window), "marks", keep=True)
+    marked = small(marks.select("doc"))
 
     def remove(ids, texts, marks):
         data = encode(texts)
@@ -249,4 +259,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return ids, words.counts, removed, kept
 
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
-    return map_texts(texts.join(saved(marks, "marks"), "doc", "left"), remove, schema)
+    untouched = texts.join(marked, "doc", "left_anti").withColumn("marks", F.lit(None).cast(marks.schema["marks"].dataType))
+    touched = texts.join(marked, "doc", "left_semi").join(marks, "doc")
+    return map_texts(untouched.select("doc", "text", "marks"), remove, schema).unionByName(map_texts(touched.select("doc", "text", "marks"), remove, schema))
