@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 from contextlib import contextmanager
 
@@ -66,19 +67,23 @@ def _cuts(batch: pa.RecordBatch, text: int, size: int, rows: int) -> list[int]:
     return cuts
 
 
-def _free_memory() -> None:
-    """Give back what earlier tasks left in a reused Python worker: tables in reference cycles, and Arrow's idle pages."""
+def free_memory() -> None:
+    """Give back what tasks left in a reused Python worker: tables in reference cycles, and idle pages of Arrow and the C library."""
     gc.collect()
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def blocks(batches, text: int = 1, size: int = 1 << 21, rows: int = 4096):
     """The rows of a task's Arrow batches in bounded blocks, cut by the bytes of column number ``text``."""
-    _free_memory()
+    free_memory()
     for batch in batches:
         cuts = _cuts(batch, text, size, rows)
         for lo, hi in zip(cuts, cuts[1:]):
             yield batch.slice(lo, hi - lo)
+    free_memory()
 
 
 def map_texts(df: DataFrame, work, schema: pa.Schema, text: int = 1, size: int = 1 << 21, rows: int = 4096) -> DataFrame:

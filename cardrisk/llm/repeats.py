@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cardrisk.llm.frames import intermediates, map_texts, named, ragged, saved, small
+from cardrisk.llm.frames import free_memory, intermediates, map_texts, named, ragged, saved, small
 from cardrisk.llm.words import encode, spans, split_words, windows
 
 GRAM = 10
@@ -152,6 +152,8 @@ def _match_shards(pieces: DataFrame, window: int) -> DataFrame:
             ready = ([], [], [])
         if shard:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(match(), schema)], schema=schema)
+        shard = []
+        free_memory()
 
     return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, from_arrow_schema(schema))
 
