@@ -22,6 +22,7 @@ def named(name: str) -> Column:
 
 
 _written: list[str] = []
+_starts: list[int] = []
 
 
 def saved(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
@@ -29,22 +30,27 @@ def saved(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
 
     The work runs once, survives lost executors, and Spark knows the size of
     what it reads, so it broadcasts a small table and shuffles a large one.
-    Inside :func:`intermediates`, only tables with ``keep`` outlive the block.
+    Inside :func:`intermediates`, only tables with ``keep`` outlive the block;
+    they belong to the block around it, if there is one.
     """
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
     if not keep:
         _written.append(path)
+    elif _starts:
+        _written.insert(_starts[-1], path)
+        _starts[-1] += 1
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
 def intermediates(spark: SparkSession):
     """Delete the tables that were saved inside the block at its end."""
-    start = len(_written)
+    _starts.append(len(_written))
     try:
         yield
     finally:
+        start = _starts.pop()
         for path in _written[start:]:
             discard(spark, path)
         del _written[start:]

@@ -173,13 +173,14 @@ def _with_components(texts, single, possible, sketches, copies, same, words, per
         return ids, [len(s) for s in sets], blocks, _join_lists(sets), ragged(dense.ravel(), [64] * len(sets), pa.int64()), ragged(folded.ravel(), [8] * len(sets), pa.int64())
 
     schema = pa.schema([("doc", pa.int64()), ("size", pa.int32()), ("blocks", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int64())), ("dense", pa.list_(pa.int64())), ("folded", pa.list_(pa.int64()))])
-    sets = saved(map_texts(texts.join(small(possible), "doc", "left_semi"), whole, schema), "sets")
-    held = sets.select("doc", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc").alias("doc"))
-    alone = small(saved(held.where("n = 1").groupBy("doc").agg(F.count("*").alias("alone")), "own-shingles"))
-    # A partner of size p holds at most (size - alone) of the shingles, and needs percent/(100 + percent) * (size + p).
-    largest = F.floor(((F.col("size") - F.col("alone")) * (100 + percent) / percent) - F.col("size"))
-    sets = sets.join(alone, "doc", "left").fillna(0, ["alone"]).withColumn("largest", largest)
-    sets = saved(sets.where(F.col("largest") * 100 >= F.col("size") * percent), "candidates")
+    with intermediates(texts.sparkSession):
+        sets = saved(map_texts(texts.join(small(possible), "doc", "left_semi"), whole, schema), "sets")
+        held = sets.select("doc", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc").alias("doc"))
+        alone = small(saved(held.where("n = 1").groupBy("doc").agg(F.count("*").alias("alone")), "own-shingles"))
+        # A partner of size p holds at most (size - alone) of the shingles, and needs percent/(100 + percent) * (size + p).
+        largest = F.floor(((F.col("size") - F.col("alone")) * (100 + percent) / percent) - F.col("size"))
+        sets = sets.join(alone, "doc", "left").fillna(0, ["alone"]).withColumn("largest", largest)
+        sets = saved(sets.where(F.col("largest") * 100 >= F.col("size") * percent), "candidates", keep=True)
 
     members = sets.select("doc", "size", "alone", "largest", F.explode("blocks").alias("block"))
     centre = members.groupBy("block").agg(F.min(F.struct("alone", "doc", "size", "largest")).alias("c"), F.count("*").alias("n"), F.min("size").alias("least")).where("n > 1")
