@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardrisk import schema as S
 from cardrisk.operators.features import add_calendar, add_distances, cast_transactions, row_features
+from cardrisk.operators.track_record import INPUTS, track_record
 from cardrisk.operators.velocity import card_velocity
 from cardrisk.sources.lake import overwrite_table, read_raw_transactions, table_path
 
@@ -66,3 +67,8 @@ def typed_history(spark: SparkSession, data_dir: str, columns: list[str] | None
     if columns:
         raw = raw.select(*columns)
     return cast_transactions(raw)
+
+
+def card_history_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction against the card's own past and the merchant's fraud record so far."""
+    return track_record(typed_history(spark, data_dir, INPUTS))
