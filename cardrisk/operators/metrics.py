@@ -82,19 +82,20 @@ def classification_metrics(scored: DataFrame, threshold: float, label: str = LAB
     )
 
 
-def roc_auc(scored: DataFrame, label: str = LABEL, score: str = SCORE, coarse_buckets: int = 4096) -> DataFrame:
+def roc_auc(scored: DataFrame, label: str = LABEL, score: str = SCORE) -> DataFrame:
     """Exact area under the ROC curve with ties counting one half.
 
     Rows are first reduced to (distinct score, positives, negatives).  The
     negatives below each score come from a running sum that is split in two
     levels, by a coarse score bucket and within it, so no step orders all
-    distinct scores in one task.  Null when a class is absent.
+    distinct scores in one task.  Buckets are even on a logarithmic scale, as a
+    model's scores crowd near 0.  Null when a class is absent.
     """
     rows = scored.filter(F.col(label).isNotNull() & F.col(score).isNotNull())
     per_score = rows.groupBy(F.col(score).alias("_s")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"),
         F.count_if(F.col(label) != 1).alias("_neg"),
-    ).withColumn("_c", F.floor(F.col("_s") * coarse_buckets))
+    ).withColumn("_c", F.floor(F.signum("_s") * F.log1p(F.abs("_s") * 2**20) * 256))
     coarse = per_score.groupBy("_c").agg(F.sum("_neg").alias("_cneg"))
     coarse = coarse.withColumn(
         "_below_c",

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from cardrisk.session import cut_lineage
+
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
 
@@ -103,6 +105,48 @@ def time_split(df: DataFrame, train: float = 0.70, validation: float = 0.85,
     return numbered.withColumn("split", split).drop("_total")
 
 
+def label_splits(df: DataFrame, train: float = 0.70, validation: float = 0.85,
+                 time: str = "unix_time", tiebreak: str = "trans_num") -> DataFrame:
+    """Add the ``split`` of :func:`time_split` without numbering and shuffling all rows.
+
+    Counts per hour show in which hours train and validation end.  Only the rows
+    of these hours are put in order; any other row is compared with the two last
+    rows found there.
+    """
+    hour = F.floor(F.col(time) / 3600)
+    counts = df.groupBy(hour.alias("hour")).count().orderBy(F.col("hour").asc_nulls_first()).collect()
+    total = sum(c["count"] for c in counts)
+    ends = [int(total * float(share)) for share in (train, validation)]
+    place, at = F.struct(F.col(time).alias("t"), F.col(tiebreak).alias("i")), []
+    for end in ends:
+        before = 0
+        for c in counts:
+            if before + c["count"] >= end:
+                break
+            before += c["count"]
+        if not end:
+            at.append(None)
+            continue
+        near = cut_lineage(df.filter(hour.eqNullSafe(F.lit(c["hour"]))).select(time, tiebreak))
+        last = number_by_time(near, time, tiebreak).filter(F.col("row_index") == end - before).first()
+        key = F.struct(F.lit(last[time]).cast(df.schema[time].dataType).alias("t"), F.lit(last[tiebreak]).cast("string").alias("i"))
+        lower, same = near.agg(F.count_if(place < key), F.count_if(place == key)).first()
+        at.append((key, before + lower, before + lower + same > end))
+
+    def split(reached) -> Column:
+        in_train, in_validation = (F.lit(False) if cut is None else reached(end, cut) for end, cut in zip(ends, at))
+        return F.when(in_train, F.lit(TRAIN)).when(in_validation, F.lit(VALIDATION)).otherwise(F.lit(TEST))
+
+    labelled = df.withColumn("split", split(lambda _, cut: place <= cut[0]))
+    for key, lower, divided in filter(None, at):
+        if divided:
+            # A split ends between copies of one row, so these are counted.
+            copies = df.filter(place == key).withColumn("_at", F.lit(lower) + F.row_number().over(Window.partitionBy(time, tiebreak).orderBy(tiebreak)))
+            copies = copies.withColumn("split", split(lambda end, _: F.col("_at") <= end)).drop("_at")
+            labelled = labelled.filter(place != key).unionByName(copies)
+    return labelled
+
+
 def time_series_folds(counted: DataFrame, k: int = 3, count_col: str = "n") -> DataFrame:
     """Expanding-window folds from a one-row frame holding the row count.
 

@@ -8,7 +8,7 @@ from cardrisk import schema as S
 from cardrisk.operators import impute as I
 from cardrisk.operators import profiling as P
 from cardrisk.operators.lookups import attach_lookups, fit_lookups, risk_rate_tables, save_lookups
-from cardrisk.operators.ordering import TRAIN, VALIDATION, time_series_folds, time_split
+from cardrisk.operators.ordering import TRAIN, VALIDATION, label_splits, time_series_folds, time_split
 from cardrisk.plans.features import feature_frame, history, typed_history
 from cardrisk.session import cut_lineage
 
@@ -27,7 +27,7 @@ def time_series_folds_job(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
 
 def split_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and frauds per split."""
-    return P.split_summary(time_split(typed_history(spark, data_dir, ["trans_num", "unix_time", "is_fraud"])))
+    return P.split_summary(label_splits(typed_history(spark, data_dir, ["trans_num", "unix_time", "is_fraud"])))
 
 
 def risk_rate_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +35,9 @@ def risk_rate_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_rate_tables(typed_history(spark, data_dir, ["category", "merchant", "state", "is_fraud"]))
 
 
-def split_history(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """The typed history with ``row_index`` and ``split``."""
-    return time_split(typed_history(spark, data_dir, columns))
-
-
 def attach_risk_lookups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train-split lookups attached to every row."""
-    df = split_history(spark, data_dir, ["trans_num", "unix_time", "category", "merchant", "state", "is_fraud"])
+    df = label_splits(typed_history(spark, data_dir, ["trans_num", "unix_time", "category", "merchant", "state", "is_fraud"]))
     lookups = save_lookups(fit_lookups(df.filter(F.col("split") == TRAIN)))
     out = attach_lookups(df, lookups)
     return out.select("trans_num", "split", *S.LOOKUP_COLUMNS)
