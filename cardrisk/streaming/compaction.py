@@ -11,6 +11,7 @@ they see every row exactly once at any time, also after a compaction that failed
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -41,7 +42,9 @@ def read_live_lake(spark: SparkSession, lake: str, versions: str, details: bool
     if version:
         parts.append(spark.read.schema(S.RAW_SCHEMA).parquet(f"{version}/rows"))
     if files - covered:
-        parts.append(spark.read.schema(S.RAW_SCHEMA).option("basePath", lake).parquet(*sorted(files - covered)))
+        # Spark lists files as URLs but reads plain paths; they differ where a date has a slash.
+        rest = [unquote(f) for f in sorted(files - covered)]
+        parts.append(spark.read.schema(S.RAW_SCHEMA).option("basePath", lake).parquet(*rest))
     if not parts:
         return spark.createDataFrame([], S.RAW_SCHEMA).select(S.RAW_COLUMNS)
     parts = [p.select(*S.RAW_COLUMNS, *details) for p in parts]

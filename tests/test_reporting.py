@@ -95,3 +95,14 @@ def test_compaction_keeps_rows_and_lets_the_stream_go_on(spark, tmp_path):
     spark.createDataFrame([("x",)], "value string").write.text(f"{versions}/000009-failed/covers")
     assert read() == sorted([*before, "b"])
     assert run()[days[0]] == (12, 2, 1) and read() == sorted([*before, "b"])
+
+
+def test_compaction_reads_dates_that_folder_names_escape(spark, tmp_path):
+    lake, versions = f"{tmp_path}/lake", f"{tmp_path}/versions"
+    dates = ["2025/03/04", "2025-07-01", "4 March 100%"]
+    df = spark.createDataFrame([(f"{i}", dates[i % 3]) for i in range(12)], "trans_num string, trans_date string")
+    df = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in S.RAW_COLUMNS]).repartition(2)
+    for n_rows in (4, 8):
+        df.write.mode("append").partitionBy("trans_date").parquet(lake)
+        assert {r.trans_date: (r.n_rows, r.files_after) for r in compact(spark, lake, versions).collect()} == {d: (n_rows, 1) for d in dates}
+        assert read_live_lake(spark, lake, versions).count() == 3 * n_rows
