@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from cardrisk import schema as S
+from cardrisk.session import cut_lineage, send_if_few
 
 
 def strip_label(df: DataFrame, label: str = "is_fraud") -> DataFrame:
@@ -27,8 +28,8 @@ def exclude_fraud_days(raw: DataFrame, label_typed: str = "_label") -> DataFrame
     """Keep every fraud row and drop legitimate rows on a card's fraud days.
 
     A fraud day is a non-null ``(cc_num, trans_date)`` pair with a row
-    labelled 1.  The fraud-day set is aggregated first, so the anti join
-    moves one row per fraud day rather than the fraud rows themselves.
+    labelled 1.  The fraud-day set is saved first: while it is small, the
+    anti join sends it to all executors and moves no transaction.
     """
     from cardrisk.functions.parse import parse_int
 
@@ -38,6 +39,7 @@ def exclude_fraud_days(raw: DataFrame, label_typed: str = "_label") -> DataFrame
         fraud.filter(F.col("cc_num").isNotNull() & F.col("trans_date").isNotNull())
         .select("cc_num", "trans_date").distinct()
     )
+    days = send_if_few(cut_lineage(days), 500_000)
     others = typed.filter((F.col(label_typed) != 1) | F.col(label_typed).isNull())
     kept = others.join(days, on=["cc_num", "trans_date"], how="left_anti")
     return fraud.select(*raw.columns).unionByName(kept.select(*raw.columns))
