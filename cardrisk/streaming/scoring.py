@@ -21,7 +21,8 @@ from cardrisk.operators import impute as I
 from cardrisk.plans.modeling import current_bundle, score_with_bundle
 from cardrisk.session import path_exists
 from cardrisk.sources.lake import table_path
-from cardrisk.streaming.jobs import attach_lookups_to_stream, decoded_stream, drain, job_folder, live_row_features
+from cardrisk.streaming.jobs import BATCH_SIZE, attach_lookups_to_stream, decoded_stream, drain, job_folder, live_row_features
+from cardrisk.streaming.velocity import STATE_LAYOUT
 
 RECORD_SCHEMA = ("batch_id bigint, scored_at timestamp, n_messages bigint, n_alerts bigint, first_msg_ts timestamp, last_msg_ts timestamp, "
                  "median_lag_s double, max_lag_s double")
@@ -30,7 +31,7 @@ SCORED_COLUMNS = ["trans_num", "fraud_probability", "is_fraud_predicted"]
 
 def score_stream(raw: DataFrame, bundle: B.Bundle, keep: list[str] | None = None) -> DataFrame:
     """Scored live rows: trans_num, fraud_probability, is_fraud_predicted, the bundle's version, and ``keep``."""
-    featured = attach_lookups_to_stream(live_row_features(raw), bundle.lookups)
+    featured = attach_lookups_to_stream(live_row_features(raw, keep), bundle.lookups)
     filled = I.apply_fill_values(featured, bundle.fills, S.NUMERIC_FEATURES, S.CATEGORICAL_FEATURES)
     B.require_features(filled, bundle.features)
     return score_with_bundle(filled, bundle, ["trans_num", *(keep or [])]).withColumn("bundle_version", F.lit(bundle.version))
@@ -44,8 +45,8 @@ def alerts(scored_path: str, spark: SparkSession) -> DataFrame:
 def score_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the live topic with the lake's current bundle until drained; return every scored row."""
     bundle = current_bundle(spark, data_dir)
-    scored = score_stream(decoded_stream(spark, table_path(data_dir, "txn_messages")), bundle)
-    return spark.read.parquet(drain(spark, scored, "scored-stream", data_dir)).select(*SCORED_COLUMNS)
+    scored = score_stream(decoded_stream(spark, table_path(data_dir, "txn_messages"), max_per_trigger=BATCH_SIZE), bundle)
+    return spark.read.parquet(drain(spark, scored, "scored-stream", data_dir, depends=STATE_LAYOUT)).select(*SCORED_COLUMNS)
 
 
 def batch_record(scored: DataFrame, number: int, scored_at: datetime.datetime) -> DataFrame:
@@ -81,10 +82,10 @@ def score_and_record(stream: DataFrame, folder: str, poll: str | None = None) ->
     stream.writeStream.foreachBatch(save).option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start().awaitTermination()
 
 
-def stream_score_latency_job(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_score_latency_job(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Scoring lag and alert count of each micro-batch of the live stream, over all runs so far."""
     bundle = current_bundle(spark, data_dir)
-    raw = decoded_stream(spark, table_path(data_dir, "txn_messages"), keep=["msg_ts"], max_files_per_trigger=files_per_batch)
-    folder = job_folder(spark, "score-latency", data_dir)
+    raw = decoded_stream(spark, table_path(data_dir, "txn_messages"), keep=["msg_ts"], max_per_trigger=batch_size)
+    folder = job_folder(spark, "score-latency", data_dir, depends=STATE_LAYOUT)
     score_and_record(score_stream(raw, bundle, keep=["msg_ts"]), folder)
     return spark.read.schema(RECORD_SCHEMA).parquet(f"{folder}/records/batch=*")

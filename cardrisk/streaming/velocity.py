@@ -1,12 +1,15 @@
 """Per-card velocity features on a stream, with state kept across micro-batches.
 
 Range windows cannot run on a stream, and a time-window aggregate gives one
-row per window rather than one per transaction.  Each card's state instead
-holds its rows of the trailing 24 hours (time, id, amount in cents,
-merchant) plus the newest time ever evicted.  Every micro-batch, a card's
-new rows are sorted by ``(unix_time, trans_num)``, merged with the state,
-and each new row's frames are read off the merged, sorted arrays with binary
-searches and prefix sums.  Rows are emitted at once and never revised.
+row per window rather than one per transaction.  The state instead holds each
+card's rows of the trailing 24 hours (time, id, amount in cents, merchant) plus
+the newest time ever evicted.  Every micro-batch, a card's new rows are sorted
+by ``(unix_time, trans_num)``, merged with the state, and each new row's frames
+are read off the merged, sorted arrays with binary searches and prefix sums.
+Rows are emitted at once and never revised.
+
+Handing a group to Python costs far more than a card's few rows do, so cards
+are dealt over ``GROUPS`` groups that share a call and a state entry.
 
 When each card's rows arrive in ``(unix_time, trans_num)`` order the values
 equal the batch features.  A row older than its card's newest retained row
@@ -23,13 +26,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, types as T
+from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cardrisk.schema import VELOCITY_COLUMNS
 
 HOUR = 3600
 DAY = 86400
+#: Groups of cards.  A stream's saved state depends on it.
+GROUPS = 1024
+#: Names what the saved state looks like; progress of another layout can't be continued.
+STATE_LAYOUT = f"cards-in-{GROUPS}-groups"
 
 _VELOCITY_FIELDS = [
     T.StructField("txn_count_1h", T.LongType()),
@@ -61,11 +68,10 @@ def card_frames(times: np.ndarray, ids: list, cents: np.ndarray, merchants: list
     # Both ends of the frame only move forward, so each row enters and leaves the count once.
     seen: Counter = Counter()
     first = last = 0
-    for p in np.nonzero(new_mask)[0]:
-        t = times[p]
-        hi = int(np.searchsorted(times, t, side="right"))
-        lo1 = int(np.searchsorted(times, t - short, side="left"))
-        lo24 = int(np.searchsorted(times, t - long, side="left"))
+    places = np.nonzero(new_mask)[0]
+    at = times[places]
+    ends, starts1, starts24 = (times.searchsorted(*a).tolist() for a in ((at, "right"), (at - short, "left"), (at - long, "left")))
+    for p, t, hi, lo1, lo24 in zip(places.tolist(), at.tolist(), ends, starts1, starts24):
         count_amt = int(pref_cnt[hi] - pref_cnt[lo24])
         spend = (pref_sum[hi] - pref_sum[lo24]) / 100.0 if count_amt else None
         out["txn_count_1h"].append(hi - lo1)
@@ -87,70 +93,61 @@ def card_frames(times: np.ndarray, ids: list, cents: np.ndarray, merchants: list
     return out
 
 
-def _make_state_fn(columns: list[str], short: int, long: int, lateness: int):
+def _none_if_missing(values) -> list:
+    return [None if v is None or v != v else v for v in values]
+
+
+def _make_state_fn(columns: list[str], card: str, short: int, long: int, lateness: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         new = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            saved = json.loads(state.get[0])
-        else:
-            saved = {"t": [], "n": [], "c": [], "m": [], "e": None}
-        timed = new[new["unix_time"].notna()].copy()
-        untimed = new[new["unix_time"].isna()]
-
-        old = pd.DataFrame({
-            "unix_time": pd.Series(saved["t"], dtype="int64"),
-            "trans_num": pd.Series(saved["n"], dtype="object"),
-            "_cents": pd.Series([np.nan if c is None else c for c in saved["c"]], dtype="float64"),
-            "merchant": pd.Series(saved["m"], dtype="object"),
-            "_new": False,
-        })
-        fresh = pd.DataFrame({
-            "unix_time": timed["unix_time"].astype("int64").to_numpy(),
-            "trans_num": timed["trans_num"].to_numpy(dtype=object),
-            "_cents": _cents(timed["amt"]),
-            "merchant": timed["merchant"].to_numpy(dtype=object),
-            "_new": True,
-            "_row": np.arange(len(timed)),
+        # Rows by column, and the newest evicted time of each card that has one.
+        saved = json.loads(state.get[0]) if state.exists else {"k": [], "t": [], "n": [], "c": [], "m": [], "e": []}
+        evicted = {k: t for k, t in saved["e"]}
+        rows = np.flatnonzero(new["_timed"].to_numpy(dtype=bool))
+        timed = new.iloc[rows]
+        merged = pd.DataFrame({
+            "card": pd.Series(saved["k"] + _none_if_missing(timed[card]), dtype="object"),
+            "time": np.concatenate([np.array(saved["t"], "int64"), timed["unix_time"].to_numpy(dtype="int64")]),
+            "id": pd.Series(saved["n"] + _none_if_missing(timed["trans_num"]), dtype="object"),
+            "cents": np.concatenate([np.array([np.nan if c is None else c for c in saved["c"]], "float64"), _cents(timed["amt"])]),
+            "merchant": pd.Series(saved["m"] + _none_if_missing(timed["merchant"]), dtype="object"),
+            "row": np.concatenate([np.full(len(saved["t"]), -1), rows]),
         })
-        merged = pd.concat([old, fresh], ignore_index=True)
-        merged["_tn"] = merged["trans_num"].fillna("")
-        merged["_tnull"] = merged["trans_num"].notna()
-        merged = merged.sort_values(["unix_time", "_tnull", "_tn"], kind="mergesort").reset_index(drop=True)
-
-        times = merged["unix_time"].to_numpy(dtype="int64")
-        merchants = [None if (m is None or (isinstance(m, float) and np.isnan(m))) else m for m in merged["merchant"]]
-        feats = card_frames(times, list(merged["trans_num"]), merged["_cents"].to_numpy(), merchants,
-                            merged["_new"].to_numpy(dtype=bool), saved["e"], short, long)
-        order = merged.loc[merged["_new"], "_row"].astype(int).to_numpy()
-        featured = timed.iloc[order].reset_index(drop=True)
-        for c in VELOCITY_COLUMNS:
-            featured[c] = feats[c]
-
-        # Keep the trailing window (plus the lateness allowance) from the newest time.
-        if len(times):
-            horizon = int(times.max()) - long - lateness
-            keep = times >= horizon
-            evicted = saved["e"]
-            if (~keep).any():
-                evicted = int(times[~keep].max()) if evicted is None else max(evicted, int(times[~keep].max()))
-            kept = merged[keep]
+        merged["code"] = pd.factorize(merged["card"], use_na_sentinel=False)[0]
+        merged["named"] = merged["id"].notna()
+        merged["text"] = merged["id"].fillna("")
+        merged = merged.sort_values(["code", "time", "named", "text"], ignore_index=True)
+
+        times, cents, row = (merged[c].to_numpy() for c in ("time", "cents", "row"))
+        cards, ids, merchants = (_none_if_missing(merged[c]) for c in ("card", "id", "merchant"))
+        edges = np.flatnonzero(np.diff(merged["code"].to_numpy(), prepend=-1, append=-1)).tolist()
+        keep, feats = np.ones(len(merged), bool), {c: [] for c in VELOCITY_COLUMNS}
+        for lo, hi in zip(edges, edges[1:]):
+            fresh = row[lo:hi] >= 0
+            if not fresh.any():
+                continue
+            name, own = cards[lo], times[lo:hi]
+            found = card_frames(own, ids[lo:hi], cents[lo:hi], merchants[lo:hi], fresh, evicted.get(name), short, long)
+            for c in VELOCITY_COLUMNS:
+                feats[c] += found[c]
+            # The trailing window (plus the lateness allowance) from the newest time stays.
+            gone = int(own.searchsorted(int(own[-1]) - long - lateness))
+            if gone:
+                keep[lo : lo + gone] = False
+                evicted[name] = max(int(own[gone - 1]), evicted.get(name, int(own[gone - 1])))
+
+        if len(rows):
+            left = np.flatnonzero(keep).tolist()
             state.update((json.dumps({
-                "t": [int(x) for x in kept["unix_time"]],
-                "n": [None if x is None or (isinstance(x, float) and np.isnan(x)) else x for x in kept["trans_num"]],
-                "c": [None if np.isnan(x) else float(x) for x in kept["_cents"]],
-                "m": [None if x is None or (isinstance(x, float) and np.isnan(x)) else x for x in kept["merchant"]],
-                "e": evicted,
+                "k": [cards[i] for i in left], "t": times[left].tolist(), "n": [ids[i] for i in left],
+                "c": _none_if_missing(cents[left].tolist()), "m": [merchants[i] for i in left], "e": list(evicted.items()),
             }),))
-
-        if untimed.empty:
-            out = featured
-        else:
-            nulls = untimed.copy()
-            for c in VELOCITY_COLUMNS:
-                nulls[c] = None
-            out = pd.concat([featured, nulls], ignore_index=True)
-        if len(out):
-            yield out[columns + VELOCITY_COLUMNS]
+        if len(new):
+            at = row[row >= 0]
+            for field in _VELOCITY_FIELDS:
+                kind = "Float64" if isinstance(field.dataType, T.DoubleType) else "Int64"
+                new[field.name] = pd.Series(pd.array(_none_if_missing(feats[field.name]), kind), index=at).reindex(new.index)
+            yield new[columns + VELOCITY_COLUMNS]
 
     return step
 
@@ -167,10 +164,14 @@ def stream_card_velocity(stream: DataFrame, card: str = "cc_num", short: int = H
     from cardrisk.session import ship_by_value
 
     ship_by_value(sys.modules[__name__])
-    columns = stream.columns
-    out_schema = T.StructType(list(stream.schema.fields) + _VELOCITY_FIELDS)
-    fn = _make_state_fn(columns, short, long, lateness)
-    return stream.groupBy(card).applyInPandasWithState(
+    # Whole numbers stay exact in pandas only without nulls.
+    time = F.col("unix_time")
+    dealt = stream.withColumns({"_timed": time.isNotNull(), "unix_time": F.coalesce(time, F.lit(0).cast("long"))})
+    out_schema = T.StructType(list(dealt.schema.fields) + _VELOCITY_FIELDS)
+    fn = _make_state_fn(dealt.columns, card, short, long, lateness)
+    group = F.pmod(F.xxhash64(card), F.lit(GROUPS)).alias("_group")
+    featured = dealt.select("*", group).groupBy("_group").applyInPandasWithState(
         fn, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    return featured.withColumn("unix_time", F.when(F.col("_timed"), time)).drop("_timed")
 

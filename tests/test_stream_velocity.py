@@ -8,8 +8,8 @@ import tempfile
 
 from cardrisk.operators.velocity import card_velocity
 from cardrisk.schema import VELOCITY_COLUMNS
-from cardrisk.streaming.sinks import drain_to_parquet
-from cardrisk.streaming.velocity import stream_card_velocity
+from cardrisk.streaming.sinks import drain_to_parquet, start_parquet_sink
+from cardrisk.streaming.velocity import GROUPS, stream_card_velocity
 
 SCHEMA = "trans_num string, cc_num string, unix_time bigint, amt double, merchant string"
 
@@ -47,3 +47,24 @@ def test_stream_velocity_matches_batch(spark):
 
     assert len(streamed) == len(ROWS)
     assert _norm(streamed) == _norm(batch)
+
+
+def test_many_cards_share_groups_and_keep_their_own_state(spark):
+    # Made-up cards: more than there are groups, two rows each in separate micro-batches, some without a time or number.
+    rows = [(f"t{i:05}-{day}", f"c{i}" if i else None, 2**60 + i + day * 50_000 if i % 7 else None, float(i), f"m{(i + day) % 3}")
+            for day in range(2) for i in range(1500)]
+    source, out, progress = (tempfile.mkdtemp(prefix="cardrisk-velocity-") for _ in range(3))
+    calls = []
+    for day in range(2):
+        spark.createDataFrame(rows[day * 1500 : day * 1500 + 1500], SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        stream = stream_card_velocity(spark.readStream.schema(SCHEMA).parquet(source))
+        query = start_parquet_sink(stream, out, progress, available_now=True)
+        query.awaitTermination()
+        calls.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+
+    streamed = spark.read.parquet(out).collect()
+    timed = spark.createDataFrame([r for r in rows if r[2] is not None], SCHEMA)
+    assert {r.trans_num: r.unix_time for r in streamed} == {r[0]: r[2] for r in rows}
+    assert all(r[c] is None for r in streamed if r.unix_time is None for c in VELOCITY_COLUMNS)
+    assert _norm(r for r in streamed if r.unix_time is not None) == _norm(card_velocity(timed).collect())
+    assert max(calls) <= GROUPS
