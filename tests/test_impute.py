@@ -9,7 +9,10 @@ import random
 
 import numpy as np
 
+from cardrisk import schema as S
 from cardrisk.operators.impute import apply_fill_values, approx_medians, exact_medians, fit_fill_values
+from cardrisk.plans import training
+from cardrisk.session import cut_lineage
 
 
 def _frame(spark, n=3001, seed=4):
@@ -60,3 +63,19 @@ def test_fill_values_replace_nulls_and_nan(spark):
     assert sum(1 for r in out if r.a == median_a) >= sum(1 for x in rows if x[0] is None or math.isnan(x[0]))
     assert all(r.cat in ("x", "UNKNOWN") for r in out)
     assert sum(1 for r in out if r.cat == "UNKNOWN") == sum(1 for x in rows if x[4] is None)
+
+
+def test_only_what_the_gap_between_transactions_needs_is_saved(spark, tmp_path, monkeypatch):
+    # Ten made-up transactions of one card, a minute more apart each time: the seven oldest are the train split.
+    rows = [{c: None for c in S.RAW_COLUMNS} | {"trans_num": f"t{i}", "cc_num": "c", "unix_time": str(1_000_000 + 30 * i * (i + 1))} for i in range(10)]
+    spark.createDataFrame([tuple(r.values()) for r in rows], S.RAW_SCHEMA).write.parquet(f"{tmp_path}/txn_lake.parquet")
+    saved = []
+    monkeypatch.setattr(training, "cut_lineage", lambda df: saved.append(df.columns) or cut_lineage(df))
+    result = training.impute_validation_from_train_job(spark, str(tmp_path))
+    assert [tuple(r) for r in result.collect()] == [("t7", 420.0)]
+    assert [set(columns) for columns in saved] == [{"trans_num", "unix_time", "time_since_last_txn", "row_index", "split"}]
+
+
+def test_median_is_exact_among_more_values_than_the_sketch_tells_apart(spark):
+    values = spark.range(100_001).selectExpr("cast(id * id as double) as x")
+    assert exact_medians(values, ["x"]) == {"x": 50_000.0**2}
