@@ -6,6 +6,7 @@ non-ASCII text and an empty string; two values are not JSON objects.
 
 from cardrisk import schema as S
 from cardrisk.functions.messages import decode_values, encode_rows
+from cardrisk.operators.features import row_features
 
 
 def _rows():
@@ -40,3 +41,9 @@ def test_values_that_are_not_objects_give_all_null_rows(spark):
     kept = [r for r in out if r["trans_num"] == "t2"]
     assert len(kept) == 1 and all(kept[0][c] is None for c in S.RAW_COLUMNS if c != "trans_num")
     assert sum(1 for r in out if all(r[c] is None for c in S.RAW_COLUMNS)) == 3
+
+
+def test_text_is_parsed_once_however_many_features_use_it(spark):
+    messages = spark.createDataFrame([(bytearray(b'{"lat": "1.5"}'),)], "msg_value binary")
+    plan = row_features(decode_values(messages))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
