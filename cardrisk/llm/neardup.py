@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.llm.components import components
 from cardrisk.llm.frames import intermediates, map_texts, named, ragged, saved, small
-from cardrisk.llm.words import encode, mix, shingle_sets
+from cardrisk.llm.words import BLOCK, encode, mix, shingle_sets
 
 BLOCKS = 64
 _DENSE_BITS = 4096
@@ -128,7 +128,7 @@ def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
         return ids, [len(s) for s in sets], [least_shared(len(s), percent) for s in sets], signed(total), signed(other), _join_lists([block_keys(s, percent) for s in sets])
 
     schema = pa.schema([("doc", pa.int64()), ("size", pa.int32()), ("least", pa.int32()), ("sum_a", pa.int64()), ("sum_b", pa.int64()), ("blocks", pa.list_(pa.int64()))])
-    sketches = saved(map_texts(texts, sketch, schema), "sketches")
+    sketches = saved(map_texts(texts, sketch, schema, size=BLOCK), "sketches")
 
     same = ["size", "sum_a", "sum_b"]
     copies = saved(sketches.where("size > 0").groupBy(*same).agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "copies")
@@ -174,7 +174,7 @@ def _with_components(texts, single, possible, sketches, copies, same, words, per
 
     schema = pa.schema([("doc", pa.int64()), ("size", pa.int32()), ("blocks", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int64())), ("dense", pa.list_(pa.int64())), ("folded", pa.list_(pa.int64()))])
     with intermediates(texts.sparkSession):
-        sets = saved(map_texts(texts.join(small(possible), "doc", "left_semi"), whole, schema), "sets")
+        sets = saved(map_texts(texts.join(small(possible), "doc", "left_semi"), whole, schema, size=BLOCK), "sets")
         held = sets.select("doc", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc").alias("doc"))
         alone = small(saved(held.where("n = 1").groupBy("doc").agg(F.count("*").alias("alone")), "own-shingles"))
         # A partner of size p holds at most (size - alone) of the shingles, and needs percent/(100 + percent) * (size + p).

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardrisk.llm.frames import free_memory, intermediates, map_texts, named, ragged, saved, small
-from cardrisk.llm.words import encode, spans, split_words, windows
+from cardrisk.llm.words import BLOCK, encode, spans, split_words, windows
 
 GRAM = 10
 MOST_PIECES = 1000
@@ -193,7 +193,7 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
         return anchor.view(np.int64), piece.view(np.int64), pa.array(ids, pa.int64()).take(pa.array(owner)), start, count
 
     schema = pa.schema([("anchor", pa.int64()), ("piece", pa.int64()), ("doc", pa.int64()), ("start", pa.int32()), ("count", pa.int32())])
-    pieces = saved(map_texts(texts, cut, schema), "pieces")
+    pieces = saved(map_texts(texts, cut, schema, size=BLOCK), "pieces")
     shared = pieces.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("anchor")
     pieces = saved(pieces.join(saved(shared, "anchors"), "anchor"), "shared-pieces")
     first = saved(pieces.groupBy("anchor", "piece").agg(F.min(F.struct("doc", "start", "count")).alias("at")), "distinct-pieces")
@@ -214,7 +214,7 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     holders = saved(holders, "holders")
     # Only texts that are needed are shuffled.
     needed = texts.join(small(holders.select("doc")), "doc", "left_semi")
-    read_words = saved(map_texts(needed.join(holders, "doc"), read, schema), "piece-words")
+    read_words = saved(map_texts(needed.join(holders, "doc"), read, schema, size=BLOCK), "piece-words")
     matched = _match_shards(read_words.where(F.col("kinds") <= MOST_PIECES).drop("kinds"), window)
     crowded = _count_windows(read_words.where(F.col("kinds") > MOST_PIECES).drop("kinds"), window)
     alone = first.join(several, "anchor", "left_anti").select("anchor", "piece", F.array("at.doc").alias("firsts"))
@@ -263,4 +263,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
     untouched = texts.join(marked, "doc", "left_anti").withColumn("marks", F.lit(None).cast(marks.schema["marks"].dataType))
     touched = texts.join(marked, "doc", "left_semi").join(marks, "doc")
-    return map_texts(untouched.select("doc", "text", "marks"), remove, schema).unionByName(map_texts(touched.select("doc", "text", "marks"), remove, schema))
+    parts = [map_texts(rows.select("doc", "text", "marks"), remove, schema, size=BLOCK) for rows in (untouched, touched)]
+    return parts[0].unionByName(parts[1])

@@ -13,6 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+#: Bytes of text to take at once where tasks share little memory: the arrays over a block take over a hundred times as much.
+BLOCK = 1 << 19
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _SPAN = 0xD6E8FEB86659FD93 | 1
 _TABLE = np.random.default_rng(20_011).integers(1, 2**63, 256, dtype=np.uint64)
@@ -53,7 +56,9 @@ class _Powers:
 
     def of(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            self.up, self.down = _powers(self.base, 2 * n), _powers(self.inverse, 2 * n)
+            # A little more than needed: blocks are of about equal size, and the tables stay in memory.
+            n += n // 8
+            self.up, self.down = _powers(self.base, n), _powers(self.inverse, n)
         return self.up, self.down
 
 
