@@ -72,3 +72,21 @@ def test_velocity_matches_brute_force(spark):
                 assert actual is not None and abs(actual - value) < 1e-9, (tid, name, actual, value)
             else:
                 assert actual == value, (tid, name, actual, value)
+
+
+def test_frames_reach_over_week_edges(spark):
+    # The first rows now end a week and the others start the next one; a card returns after three days within a week.
+    to_edge = -(1_700_000_000 - 1_700_000_000 % DAY) % (7 * DAY)
+    rows = [(i, c, t if t is None else t + to_edge, a, m) for i, c, t, a, m in _rows()]
+    df = spark.createDataFrame(rows, "trans_num string, cc_num string, unix_time long, amt double, merchant string")
+    want = _brute(rows)
+    for r in card_velocity(df).collect():
+        count_1h, count_24h, _, spend, merchants, since = want[r.trans_num]
+        assert (r.txn_count_1h, r.txn_count_24h, r.unique_merchants_24h, r.time_since_last_txn) == (count_1h, count_24h, merchants, since)
+        assert r.spend_24h == spend if spend is None else abs(r.spend_24h - spend) < 1e-9
+
+
+def test_whole_rows_are_sorted_twice(spark):
+    df = spark.createDataFrame(_rows(), "trans_num string, cc_num string, unix_time long, amt double, merchant string")
+    plan = card_velocity(df)._jdf.queryExecution().executedPlan().toString()
+    assert sum("Sort [cc_num" in line and "unix_time" in line for line in plan.splitlines()) == 2
