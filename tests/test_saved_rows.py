@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cardrisk.operators import ordering
 from cardrisk.operators.ordering import number_by_time, split_first, time_split
 from cardrisk.operators.records import exclude_fraud_days
 from cardrisk.operators.sampling import sample_bernoulli
@@ -34,6 +35,27 @@ def test_numbering_shuffles_whole_rows_once(spark, no_size_hints):
     assert len(shuffles) == 2  # the rows and the offsets they are joined with
 
 
+def test_offsets_of_numbered_rows_are_few(spark):
+    df = spark.range(4000).selectExpr("id * 7 % 4000 as unix_time", "cast(id as string) as trans_num")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        numbered = number_by_time(df)
+        assert "SortMergeJoin" not in _plan(numbered)
+        assert all(r.row_index == r.unix_time + 1 for r in numbered.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_full_hours_are_numbered_in_parts(spark, monkeypatch):
+    rows = [(None if i % 5 == 0 else i * 37 % 9000, f"{i * 13 % 100:03d}") for i in range(300)]
+    df = spark.createDataFrame(rows, "unix_time long, trans_num string")
+    key = lambda r: (r[0] is not None, r[0] or 0, r[1])
+    for most in (1 << 18, 70, 10):
+        monkeypatch.setattr(ordering, "MOST_TOGETHER", most)
+        got = sorted((r.row_index, r.unix_time, r.trans_num) for r in number_by_time(df).collect())
+        assert [r[0] for r in got] == list(range(1, 301)) and [r[1:] for r in got] == sorted(rows, key=key)
+
+
 def test_small_sides_leave_transactions_where_they_are(spark, no_size_hints):
     rows = spark.range(60).select(*[F.when(F.col("id") % 9 > 0, F.col("id") % n).cast("string").alias(c) for c, n in {"cc_num": 5, "trans_date": 3, "is_fraud": 2}.items()])
     for plan in (_plan(exclude_fraud_days(rows)), _plan(sample_bernoulli(rows, 0.5))):
