@@ -7,7 +7,7 @@ from cardrisk.operators import ordering
 from cardrisk.operators.ordering import number_by_time, split_first, time_split
 from cardrisk.operators.records import exclude_fraud_days
 from cardrisk.operators.sampling import sample_bernoulli
-from cardrisk.plans import modeling
+from cardrisk.plans import modeling, training
 from cardrisk.session import cut_lineage
 
 
@@ -71,3 +71,11 @@ def test_earlier_splits_are_those_of_the_earlier_rows(spark):
 
 def test_models_share_one_feature_table(spark, small_dir):
     assert modeling.model_features(spark, small_dir) is modeling.model_features(spark, small_dir)
+
+
+def test_features_get_their_split_without_a_shuffle_of_their_own(spark, small_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(training, "cut_lineage", lambda df: plans.append(_plan(df)) or df)
+    training.split_features(spark, small_dir)
+    # One for the cards' windows; the row number would need another.
+    assert plans[-1].count("REPARTITION_BY_COL") == 1 and "row_number" not in plans[-1] and "_key" not in plans[-1]
