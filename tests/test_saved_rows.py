@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cardrisk.ml import model
 from cardrisk.operators import ordering
 from cardrisk.operators.ordering import number_by_time, split_first, time_split
 from cardrisk.operators.records import exclude_fraud_days
@@ -79,3 +80,13 @@ def test_features_get_their_split_without_a_shuffle_of_their_own(spark, small_di
     training.split_features(spark, small_dir)
     # One for the cards' windows; the row number would need another.
     assert plans[-1].count("REPARTITION_BY_COL") == 1 and "row_number" not in plans[-1] and "_key" not in plans[-1]
+
+
+def test_rates_are_sent_once_for_each_value(spark, monkeypatch):
+    rows = spark.range(600).selectExpr("cast(id % 30 as string) as zip", "cast(id % 5 as int) as week", "cast(id % 7 = 0 as int) as is_fraud")
+    rates, prior = model.fraud_rates(rows, ["zip"], F.col("week"))
+    sent = []
+    monkeypatch.setattr(model, "send_if_few", lambda df: sent.append(df.count()) or df)
+    found = model.encode(rows, rates, ["zip"], prior, F.col("week")).select("zip", "week", F.round("_encoded_zip", 9)).distinct()
+    assert sent == [30]
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rates.where("fold >= 0").select("value", "fold", F.round("rate", 9)).collect()))
